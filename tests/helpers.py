@@ -24,7 +24,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 6)
+        return value
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
@@ -35,7 +35,9 @@ def _norm(value):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple(
+        (v is None, str(type(v)), round(v, 3) if isinstance(v, float) else (v if v is not None else 0)) for v in row
+    )
 
 
 def normalized(rows) -> list[tuple]:
@@ -47,6 +49,14 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, data_dir: str, sql: str) -> None:
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(data_dir, sql)
@@ -54,7 +64,7 @@ def assert_same(df, data_dir: str, sql: str) -> None:
     left, right = normalized(s_rows), normalized(d_rows)
     assert len(left) == len(right), (len(left), len(right))
     for a, b in zip(left, right):
-        assert a == b, (a, b)
+        assert _close(a, b), (a, b)
 
 
 def as_pandas(df) -> pd.DataFrame:
