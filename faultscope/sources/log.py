@@ -62,9 +62,16 @@ def nonblank_lines(log: DataFrame) -> DataFrame:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the six positional text fields of ``line``; short lines give nulls."""
+    """Add the six positional text fields of ``line`` and its field count.
+
+    Short lines give null for the missing fields.
+    """
     parts = split_fields("line")
-    return lines.select("*", *[field(parts, i + 1).alias(name) for i, name in enumerate(RAW_FIELDS)])
+    return lines.select(
+        "*",
+        *[field(parts, i + 1).alias(name) for i, name in enumerate(RAW_FIELDS)],
+        F.size(parts).alias("field_count"),
+    )
 
 
 def scan_log_fields(log: DataFrame) -> DataFrame:
