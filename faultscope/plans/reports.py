@@ -87,6 +87,19 @@ def max_failed_code_month(spark: SparkSession, data_dir: str, year: int = DEFAUL
     return code_counts.agg(F.max("code").alias("fault_equipment"))
 
 
+def group_averages(
+    failures: DataFrame, mapping_inner: DataFrame, year: int, month: int, order_by: str = "total_failures"
+) -> DataFrame:
+    """Group averages of a month from cleaned (or stored) failures and a matched mapping.
+
+    On a stored table partitioned by ``year_month`` the month filter prunes
+    to one partition.
+    """
+    code_counts = equipment_code_counts(sensor_counts(filter_month(failures, year, month)), mapping_inner)
+    groups = order_groups(group_totals(code_counts), order_by)
+    return groups.select(*GROUP_AVERAGE_COLUMNS[:-1], F.col("position").cast("int"))
+
+
 def avg_failures_by_group_month(
     spark: SparkSession,
     data_dir: str,
@@ -95,9 +108,8 @@ def avg_failures_by_group_month(
     order_by: str = "total_failures",
 ) -> DataFrame:
     """Per group: failing equipment, total failures and their average, numbered by ``order_by``."""
-    code_counts = failures_by_equipment_code_month(spark, data_dir, year, month)
-    groups = order_groups(group_totals(code_counts), order_by)
-    return groups.select(*GROUP_AVERAGE_COLUMNS[:-1], F.col("position").cast("int"))
+    inp = Inputs(spark, data_dir)
+    return group_averages(inp.failures, inp.mapping_inner, year, month, order_by)
 
 
 def groups_by_failing_equipment_count(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
