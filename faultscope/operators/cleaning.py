@@ -9,7 +9,7 @@ that removes re-loaded copies carries a few typed columns, not the raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultscope.functions import first_decimal, first_integer, parse_log_timestamp, year_month
@@ -39,13 +39,18 @@ def parse_lines(log: DataFrame) -> DataFrame:
     )
 
 
-def clean_failure_log(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_failure_log(log: DataFrame, keep: tuple[str, ...] = (), where: Column | None = None) -> DataFrame:
     """Typed failure rows, one per distinct non-blank (log_file, line_no).
 
     ``keep`` names extra columns of the parsed line to carry along, such as
-    ``received_at``, ``raw_line`` or ``level``.
+    ``received_at``, ``raw_line`` or ``level``. ``where`` filters parsed lines
+    before de-duplication: copies of a line are identical, so the result is
+    the same as filtering afterwards, but only matching lines are shuffled.
     """
-    return distinct_lines(parse_lines(log), *CLEAN_COLUMNS, *keep)
+    parsed = parse_lines(log)
+    if where is not None:
+        parsed = parsed.where(where)
+    return distinct_lines(parsed, *CLEAN_COLUMNS, *keep)
 
 
 def failure_rows(log: DataFrame) -> DataFrame:

@@ -36,6 +36,11 @@ def sensor_equipment(sensors: DataFrame, equipment: DataFrame, how: str = "left"
     return joined.select("sensor_id", e["equipment_id"], "code", "group_name")
 
 
+def month_condition(year: int, month: int) -> F.Column:
+    """``year_month`` equal to the given month (false for a null time)."""
+    return F.col("year_month") == F.lit(year * 100 + month)
+
+
 def filter_month(df: DataFrame, year: int, month: int) -> DataFrame:
     """Rows whose ``year_month`` is the given month; null times never match.
 
@@ -43,7 +48,7 @@ def filter_month(df: DataFrame, year: int, month: int) -> DataFrame:
     ``start <= log_ts < next start``, and on a table partitioned by
     ``year_month`` it prunes to one partition.
     """
-    return df.where(F.col("year_month") == F.lit(year * 100 + month))
+    return df.where(month_condition(year, month))
 
 
 def enrich(failures: DataFrame, mapping_left: DataFrame) -> DataFrame:

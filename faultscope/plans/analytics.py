@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from faultscope.functions import epoch_micros_ntz
 from faultscope.operators.aggregates import equipment_code_counts, top_equipment_order
-from faultscope.operators.joins import filter_month, match, sensor_counts
+from faultscope.operators.joins import match, sensor_counts
 from faultscope.plans.common_sql import with_cleaned
 from faultscope.plans.inputs import Inputs
 from faultscope.plans.reports import DEFAULT_MONTH, DEFAULT_YEAR, failures_by_equipment_code_month
@@ -24,7 +24,7 @@ MICROS_PER_HOUR = 3_600_000_000
 
 
 def _timed(inp: Inputs) -> DataFrame:
-    return inp.failures.where(F.col("log_ts").isNotNull())
+    return inp.timed_failures()
 
 
 def failures_by_group_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def group_month_over_month_change(spark: SparkSession, data_dir: str) -> DataFra
 def equipment_without_failures_month(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     """Distinct equipment records whose id has no matched failure in the month."""
     inp = Inputs(spark, data_dir)
-    failing = match(sensor_counts(filter_month(inp.failures, year, month)), inp.mapping_inner).select("equipment_id")
+    failing = match(sensor_counts(inp.month_failures(year, month)), inp.mapping_inner).select("equipment_id")
     records = inp.equipment.select("equipment_id", "code", "group_name").distinct()
     return records.join(failing.distinct(), "equipment_id", "left_anti")
 
@@ -94,7 +94,7 @@ def equipment_without_failures_month(spark: SparkSession, data_dir: str, year: i
 def sensor_failure_counts_all_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor in the sheet or the log: failure lines, whether assigned, and sheet rows."""
     inp = Inputs(spark, data_dir)
-    lines = inp.failures.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("failures"))
+    lines = inp.failures_where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("failures"))
     sheet = inp.sensors.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("assignments"))
     both = lines.join(sheet, "sensor_id", "full")
     return both.select(
@@ -108,7 +108,7 @@ def sensor_failure_counts_all_sensors(spark: SparkSession, data_dir: str) -> Dat
 def failure_rollup_group_equipment(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     """A month's matched failures per (group, equipment), with group subtotals and a grand total."""
     inp = Inputs(spark, data_dir)
-    joined = match(sensor_counts(filter_month(inp.failures, year, month)), inp.mapping_inner)
+    joined = match(sensor_counts(inp.month_failures(year, month)), inp.mapping_inner)
     rolled = joined.rollup("group_name", "equipment_id").agg(
         F.sum("n").cast("bigint").alias("failures"), F.grouping_id().alias("gid")
     )
@@ -133,43 +133,41 @@ def _moments(value: str, prefix: str) -> list:
     ]
 
 
-def _combine_moments(parts: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Merge per-part (n, min, max, mean, m2) into exact group statistics.
+def _group_moments(parts: DataFrame, keys: list[str], prefixes: tuple[str, ...]) -> DataFrame:
+    """Merge per-part (n, min, max, mean, m2) of each reading into exact group statistics.
 
-    Parts carry a weight ``w`` (how often each of their lines is matched). The
-    group mean is taken first; the squared deviations of part means from it
-    are then added to the parts' own sums of squares (the parallel variance
-    formula), which keeps the result accurate without one pass over lines.
+    Each part carries a weight ``w``: how often each of its lines is matched
+    into the group. The group's count, mean, min and max come from one
+    aggregate; the squared deviations of part means from the group mean are
+    then added to the parts' own sums of squares (the parallel variance
+    formula) in a second aggregate after joining the means back. This stays
+    accurate without a pass over individual lines.
     """
-    n, mean, m2 = F.col(f"{prefix}_n"), F.col(f"{prefix}_mean"), F.col(f"{prefix}_m2")
-    weighted = parts.where(n > 0).select(
-        *keys, (n * F.col("w")).alias("wn"), mean.alias("mean"), (m2 * F.col("w")).alias("wm2"),
-        F.col(f"{prefix}_min").alias("vmin"), F.col(f"{prefix}_max").alias("vmax"),
-    )
-    totals = weighted.groupBy(*keys).agg(
-        F.sum("wn").alias("N"), (F.sum(F.col("wn") * F.col("mean")) / F.sum("wn")).alias("gmean"),
-        F.min("vmin").alias("gmin"), F.max("vmax").alias("gmax"),
-    ).select(*[F.col(k).alias(f"t_{k}") for k in keys], "N", "gmean", "gmin", "gmax")
-    on = [weighted[k].eqNullSafe(totals[f"t_{k}"]) for k in keys]
-    spread = weighted.join(totals, on).groupBy(*keys).agg(
-        F.first("N").alias("N"), F.first("gmean").alias("gmean"), F.first("gmin").alias("gmin"), F.first("gmax").alias("gmax"),
-        F.sum(F.col("wm2") + F.col("wn") * (F.col("mean") - F.col("gmean")) ** 2).alias("M2"),
-    )
-    return spread.select(
-        *keys,
-        F.col("N").cast("bigint").alias(f"{prefix}_n"),
-        F.col("gmin").alias(f"{prefix}_min"),
-        F.col("gmax").alias(f"{prefix}_max"),
-        F.col("gmean").alias(f"{prefix}_mean"),
-        F.when(F.col("N") > 1, F.sqrt(F.greatest(F.col("M2"), F.lit(0.0)) / (F.col("N") - 1))).alias(f"{prefix}_std"),
-    )
-
-
-def _attach(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join ``right`` on ``keys`` with nulls equal, keeping one copy of the keys."""
-    renamed = right.select(*[F.col(k).alias(f"r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    joined = left.join(renamed, [left[k].eqNullSafe(renamed[f"r_{k}"]) for k in keys], "left")
-    return joined.drop(*[f"r_{k}" for k in keys])
+    firsts = []
+    for p in prefixes:
+        n, w = F.col(f"{p}_n"), F.col("w")
+        firsts += [
+            F.sum(n * w).alias(f"{p}_total"),
+            (F.sum(n * w * F.col(f"{p}_mean")) / F.sum(n * w)).alias(f"{p}_gmean"),
+            F.min(f"{p}_min").alias(f"{p}_gmin"),
+            F.max(f"{p}_max").alias(f"{p}_gmax"),
+        ]
+    totals = parts.groupBy(*keys).agg(*firsts)
+    renamed = totals.select(*[F.col(k).alias(f"t_{k}") for k in keys], *[c for c in totals.columns if c not in keys])
+    joined = parts.join(renamed, [parts[k].eqNullSafe(renamed[f"t_{k}"]) for k in keys])
+    seconds = []
+    for p in prefixes:
+        n, w, mean = F.col(f"{p}_n"), F.col("w"), F.col(f"{p}_mean")
+        spread_sq = F.when(n > 0, w * (F.col(f"{p}_m2") + n * (mean - F.col(f"{p}_gmean")) ** 2))
+        N = F.first(f"{p}_total")
+        seconds += [
+            N.cast("bigint").alias(f"{p}_n"),
+            F.first(f"{p}_gmin").alias(f"{p}_min"),
+            F.first(f"{p}_gmax").alias(f"{p}_max"),
+            F.first(f"{p}_gmean").alias(f"{p}_mean"),
+            F.when(N > 1, F.sqrt(F.greatest(F.sum(spread_sq), F.lit(0.0)) / (N - 1))).alias(f"{p}_std"),
+        ]
+    return joined.groupBy(*keys).agg(*seconds)
 
 
 def reading_stats_by_group_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,13 +178,9 @@ def reading_stats_by_group_month(spark: SparkSession, data_dir: str) -> DataFram
     )
     weights = inp.mapping_inner.groupBy("sensor_id", "group_name").agg(F.count(F.lit(1)).alias("w"))
     parts = per_sensor.join(weights, "sensor_id")
-    keys = ["year_month", "group_name"]
-    temp = _combine_moments(parts, keys, "temp")
-    vib = _combine_moments(parts, keys, "vib")
-    groups = parts.select(*keys).distinct()
-    out = _attach(_attach(groups, temp, keys), vib, keys)
+    out = _group_moments(parts, ["year_month", "group_name"], ("temp", "vib"))
     return out.select(
-        *keys,
+        "year_month", "group_name",
         F.coalesce("temp_n", F.lit(0)).cast("bigint").alias("temp_n"), "temp_min", "temp_max", "temp_mean", "temp_std",
         F.coalesce("vib_n", F.lit(0)).cast("bigint").alias("vib_n"), "vib_min", "vib_max", "vib_mean", "vib_std",
     )
@@ -195,7 +189,7 @@ def reading_stats_by_group_month(spark: SparkSession, data_dir: str) -> DataFram
 def top_sensors_overall(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` sensors with most failure lines, assigned or not."""
     inp = Inputs(spark, data_dir)
-    per_sensor = inp.failures.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("lines"))
+    per_sensor = inp.failures_where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("lines"))
     order = [F.col("lines").desc(), F.col("sensor_id").asc()]
     top = per_sensor.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "sensor_id", "lines")
@@ -276,7 +270,7 @@ def repeat_failure_sensors(
 ) -> DataFrame:
     """Sensors whose lines in the month fall on at least ``min_days`` distinct days."""
     inp = Inputs(spark, data_dir)
-    lines = filter_month(inp.failures, year, month).where(F.col("sensor_id").isNotNull())
+    lines = inp.month_failures(year, month).where(F.col("sensor_id").isNotNull())
     per_day = lines.groupBy("sensor_id", F.to_date("log_ts").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     per_sensor = per_day.groupBy("sensor_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("days"), F.sum("n").cast("bigint").alias("lines")

@@ -21,7 +21,7 @@ QUANTILES = (0.25, 0.5, 0.75, 0.99)
 
 def approx_distinct_failing_sensors_month(spark: SparkSession, data_dir: str, rsd: float = DISTINCT_RELATIVE_ERROR) -> DataFrame:
     """Per month: estimated distinct failing sensors (relative standard deviation ``rsd``) and exact lines."""
-    rows = Inputs(spark, data_dir).failures.where(F.col("log_ts").isNotNull())
+    rows = Inputs(spark, data_dir).timed_failures()
     return rows.groupBy("year_month").agg(
         F.approx_count_distinct("sensor_id", rsd).cast("bigint").alias("sensors"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
@@ -35,7 +35,7 @@ def approx_reading_quantiles_by_group(spark: SparkSession, data_dir: str, accura
     equipment record it is matched to.
     """
     inp = Inputs(spark, data_dir)
-    lines = inp.failures.where(F.col("log_ts").isNotNull() & F.col("temperature").isNotNull())
+    lines = inp.failures_where(F.col("log_ts").isNotNull() & F.col("temperature").isNotNull())
     matched = match(lines.select("sensor_id", "temperature"), inp.mapping_inner)
     q = F.percentile_approx("temperature", list(QUANTILES), accuracy)
     grouped = matched.groupBy("group_name").agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("q"))
@@ -50,7 +50,7 @@ def approx_top_sensors(spark: SparkSession, data_dir: str, share: float = 0.01)
     The total is a scalar subquery evaluated once; per-sensor counts are
     combined on each task before the shuffle, so the result is exact.
     """
-    rows = Inputs(spark, data_dir).failures.where(F.col("sensor_id").isNotNull())
+    rows = Inputs(spark, data_dir).failures_where(F.col("sensor_id").isNotNull())
     total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("sensor_id").agg(F.count(F.lit(1)).cast("bigint").alias("lines_est"))
     return counts.where(F.col("lines_est") >= F.lit(share) * total)

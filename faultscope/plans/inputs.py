@@ -10,10 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultscope.operators.cleaning import clean_failure_log
-from faultscope.operators.joins import sensor_equipment
+from faultscope.operators.joins import month_condition, sensor_equipment
 from faultscope.sources.equipment import scan_equipment_records
 from faultscope.sources.sensors import scan_sensor_sheet
 from faultscope.sources.tables import read_equipment_rows, read_failure_log, read_sensor_rows
@@ -34,9 +35,21 @@ class Inputs:
         """Cleaned failures, one row per distinct non-blank line."""
         return clean_failure_log(self.log)
 
-    def failures_with(self, *keep: str) -> DataFrame:
-        """Cleaned failures carrying extra parsed-line columns."""
-        return clean_failure_log(self.log, keep=keep)
+    def failures_with(self, *keep: str, where: Column | None = None) -> DataFrame:
+        """Cleaned failures carrying extra parsed-line columns, optionally filtered before de-duplication."""
+        return clean_failure_log(self.log, keep=keep, where=where)
+
+    def failures_where(self, condition: Column) -> DataFrame:
+        """Cleaned failures satisfying ``condition``, filtered before de-duplication."""
+        return clean_failure_log(self.log, where=condition)
+
+    def month_failures(self, year: int, month: int) -> DataFrame:
+        """Cleaned failures of one calendar month."""
+        return self.failures_where(month_condition(year, month))
+
+    def timed_failures(self) -> DataFrame:
+        """Cleaned failures with a parseable time."""
+        return self.failures_where(F.col("log_ts").isNotNull())
 
     @cached_property
     def sensors(self) -> DataFrame:

@@ -31,7 +31,7 @@ def reading_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed
     cluster centre in reading units.
     """
     shared_dir(spark)
-    rows = Inputs(spark, data_dir).failures.where(F.col("temperature").isNotNull() & F.col("vibration").isNotNull())
+    rows = Inputs(spark, data_dir).failures_where(F.col("temperature").isNotNull() & F.col("vibration").isNotNull())
     readings = rows.where(~F.isnan("temperature") & ~F.isnan("vibration")).select(
         "log_file", "line_no", "temperature", "vibration"
     ).checkpoint()
@@ -114,7 +114,7 @@ def failure_forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame
     enter through closed-form sums, so no calendar rows are generated.
     """
     inp = Inputs(spark, data_dir)
-    timed = inp.failures.where(F.col("log_ts").isNotNull())
+    timed = inp.timed_failures()
     months = timed.groupBy("year_month").agg(F.count(F.lit(1)).alias("lines")).select(_month_index(F.col("year_month")).alias("m"))
     # One row per month of the log: a tiny table ordered in one task.
     islands = months.withColumn("island", F.col("m") - F.row_number().over(Window.orderBy("m")))

@@ -16,7 +16,7 @@ Z_LIMIT = 3.0
 
 def failure_episodes(spark: SparkSession, data_dir: str, gap_seconds: int = EPISODE_GAP_SECONDS) -> DataFrame:
     """Each sensor's lines grouped into episodes split by more than ``gap_seconds`` of silence."""
-    lines = Inputs(spark, data_dir).failures.where(F.col("log_ts").isNotNull() & F.col("sensor_id").isNotNull())
+    lines = Inputs(spark, data_dir).failures_where(F.col("log_ts").isNotNull() & F.col("sensor_id").isNotNull())
     episodes = gap_episodes(lines, "sensor_id", "log_ts", gap_seconds=gap_seconds)
     return episodes.select("sensor_id", "start_ts", "end_ts", "lines")
 
@@ -40,7 +40,7 @@ def reading_zscore_outliers(spark: SparkSession, data_dir: str, limit: float = Z
     Per-sensor statistics come from one aggregate and are joined back by
     sensor id; no per-sensor window holds a hot sensor's lines in one task.
     """
-    lines = Inputs(spark, data_dir).failures.where(F.col("sensor_id").isNotNull() & F.col("temperature").isNotNull())
+    lines = Inputs(spark, data_dir).failures_where(F.col("sensor_id").isNotNull() & F.col("temperature").isNotNull())
     stats = lines.groupBy("sensor_id").agg(F.avg("temperature").alias("mean"), F.stddev_pop("temperature").alias("std"))
     scored = lines.join(stats.where(F.col("std") > 0), "sensor_id").withColumn(
         "z", (F.col("temperature") - F.col("mean")) / F.col("std")

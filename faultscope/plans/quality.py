@@ -36,7 +36,7 @@ def unknown_equipment_assignments(spark: SparkSession, data_dir: str) -> DataFra
     known = inp.equipment.select("equipment_id").distinct()
     orphan = inp.sensors.join(known, "equipment_id", "left_anti")
     grouped = orphan.groupBy("sensor_id", "equipment_id").agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
-    lines = sensor_counts(inp.failures.where(F.col("sensor_id").isNotNull()))
+    lines = sensor_counts(inp.failures_where(F.col("sensor_id").isNotNull()))
     joined = grouped.join(lines, "sensor_id", "left")
     return joined.select("sensor_id", "equipment_id", "copies", F.coalesce("n", F.lit(0)).cast("bigint").alias("lines"))
 
@@ -57,7 +57,7 @@ def redelivered_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: lines, lines arriving over 48 and over 480 hours late, and the longest delay."""
-    rows = Inputs(spark, data_dir).failures_with("received_at").where(F.col("log_ts").isNotNull())
+    rows = Inputs(spark, data_dir).failures_with("received_at", where=F.col("log_ts").isNotNull())
     delay = (F.unix_micros("received_at") - epoch_micros_ntz("log_ts")) / F.lit(MICROS_PER_HOUR)
     timed = rows.select("year_month", delay.alias("delay_hours"))
     return timed.groupBy("year_month").agg(
@@ -71,7 +71,7 @@ def late_arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: all failures, matched ones, and unmatched ones split by cause."""
     inp = Inputs(spark, data_dir)
-    counts = sensor_counts(inp.failures.where(F.col("log_ts").isNotNull()), "year_month")
+    counts = sensor_counts(inp.timed_failures(), "year_month")
     mapping = inp.mapping_left.withColumn("has_sheet_row", F.lit(True))
     joined = counts.join(mapping, "sensor_id", "left")
     n = F.col("n")
@@ -172,7 +172,7 @@ def duplicate_sensor_assignments(spark: SparkSession, data_dir: str) -> DataFram
 def orphan_sensor_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and sensor: timed lines whose sensor is null or absent from the sheet."""
     inp = Inputs(spark, data_dir)
-    counts = sensor_counts(inp.failures.where(F.col("log_ts").isNotNull()), "year_month")
+    counts = sensor_counts(inp.timed_failures(), "year_month")
     assigned = inp.sensors.select("sensor_id").distinct()
     orphan = counts.join(assigned, "sensor_id", "left_anti")
     return orphan.select("year_month", "sensor_id", F.col("n").cast("bigint").alias("lines"))

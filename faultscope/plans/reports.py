@@ -38,20 +38,20 @@ GROUP_AVERAGE_COLUMNS = ["group_name", "equipment_count", "total_failures", "avg
 
 
 def _month_counts(inp: Inputs, year: int, month: int) -> DataFrame:
-    return sensor_counts(filter_month(inp.failures, year, month))
+    return sensor_counts(inp.month_failures(year, month))
 
 
 def enriched_failures(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     """Every failure line of the month with its equipment, unknowns kept with nulls."""
     inp = Inputs(spark, data_dir)
-    lines = filter_month(inp.failures, year, month)
+    lines = inp.month_failures(year, month)
     return enrich(lines, inp.mapping_left).select(*ENRICHED_COLUMNS)
 
 
 def matched_failures(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     """Failure lines of the month paired with every equipment record they reach."""
     inp = Inputs(spark, data_dir)
-    lines = filter_month(inp.failures, year, month)
+    lines = inp.month_failures(year, month)
     return match(lines, inp.mapping_inner).select(*ENRICHED_COLUMNS)
 
 
@@ -109,7 +109,7 @@ def avg_failures_by_group_month(
 ) -> DataFrame:
     """Per group: failing equipment, total failures and their average, numbered by ``order_by``."""
     inp = Inputs(spark, data_dir)
-    return group_averages(inp.failures, inp.mapping_inner, year, month, order_by)
+    return group_averages(inp.month_failures(year, month), inp.mapping_inner, year, month, order_by)
 
 
 def groups_by_failing_equipment_count(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
@@ -120,7 +120,7 @@ def groups_by_failing_equipment_count(spark: SparkSession, data_dir: str, year:
 def monthly_totals_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month with lines: all failures and matched failures."""
     inp = Inputs(spark, data_dir)
-    counts = sensor_counts(inp.failures.where(F.col("year_month").isNotNull()), "year_month")
+    counts = sensor_counts(inp.failures_where(F.col("year_month").isNotNull()), "year_month")
     joined = counts.join(inp.mapping_left, "sensor_id", "left")
     return joined.groupBy("year_month").agg(
         F.sum("n").cast("bigint").alias("total_failures"),
@@ -131,7 +131,7 @@ def monthly_totals_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_equipment_each_month(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For every month with matched failures, its ``k`` top equipment."""
     inp = Inputs(spark, data_dir)
-    counts = sensor_counts(inp.failures.where(F.col("year_month").isNotNull()), "year_month")
+    counts = sensor_counts(inp.failures_where(F.col("year_month").isNotNull()), "year_month")
     code_counts = equipment_code_counts(counts, inp.mapping_inner, "year_month")
     top = top_k_equipment(code_counts, k, "year_month")
     return top.select("year_month", F.col("position").cast("int"), "equipment_id", "code", "failures")
@@ -140,7 +140,7 @@ def top_equipment_each_month(spark: SparkSession, data_dir: str, k: int = 3) ->
 def group_averages_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every month with matched failures, the group averages in default order."""
     inp = Inputs(spark, data_dir)
-    counts = sensor_counts(inp.failures.where(F.col("year_month").isNotNull()), "year_month")
+    counts = sensor_counts(inp.failures_where(F.col("year_month").isNotNull()), "year_month")
     code_counts = equipment_code_counts(counts, inp.mapping_inner, "year_month")
     groups = order_groups(group_totals(code_counts, "year_month"), "total_failures", "year_month")
     return groups.select("year_month", *GROUP_AVERAGE_COLUMNS[:-1], F.col("position").cast("int"))

@@ -22,9 +22,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan with fewer input splits than cores over all cores.
+
+    A Parquet file is split by row groups; a log delivered as one large row
+    group would otherwise be parsed by a single task. The rows are hashed on
+    ``keys``, so a later de-duplication or aggregation on those keys reuses
+    this partitioning instead of shuffling again. With as many splits as cores
+    (any large dataset) the scan is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw log lines: log_file, line_no, raw_line, received_at."""
-    return read_table(spark, data_dir, FAILURE_LOG)
+    """Raw log lines: log_file, line_no, raw_line, received_at, spread over the cores by line."""
+    return spread(read_table(spark, data_dir, FAILURE_LOG), "log_file", "line_no")
 
 
 def read_sensor_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def test_kmeans_separates_made_up_blobs(spark, tmp_path, monkeypatch):
             rows.append((*key, float(t + rng.normal(0, 2)), float(v + rng.normal(0, 2))))
             truth[key] = c
     df = spark.createDataFrame(rows, "log_file string, line_no long, temperature double, vibration double")
-    monkeypatch.setattr(inputs.Inputs, "failures", property(lambda self: df))
+    monkeypatch.setattr(inputs.Inputs, "failures_where", lambda self, condition: df.where(condition))
     out = mo.reading_kmeans_clusters(spark, "unused", k=3).collect()
     assert len(out) == len(rows)
     pairs = {}
