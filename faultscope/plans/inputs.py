@@ -17,7 +17,14 @@ from faultscope.operators.cleaning import clean_failure_log
 from faultscope.operators.joins import month_condition, sensor_equipment
 from faultscope.sources.equipment import scan_equipment_records
 from faultscope.sources.sensors import scan_sensor_sheet
-from faultscope.sources.tables import read_equipment_rows, read_failure_log, read_sensor_rows
+from faultscope.sources.tables import (
+    FAILURE_LOG,
+    needs_spread,
+    read_equipment_rows,
+    read_failure_log,
+    read_sensor_rows,
+    read_table,
+)
 
 
 @dataclass
@@ -27,21 +34,36 @@ class Inputs:
 
     @cached_property
     def log(self) -> DataFrame:
-        """Raw log lines."""
+        """Raw log lines, spread over the cores when the scan has few splits."""
         return read_failure_log(self.spark, self.data_dir)
 
+    @cached_property
+    def spread_log(self) -> bool:
+        """Whether the log scan had fewer splits than cores and was spread by a shuffle."""
+        return needs_spread(read_table(self.spark, self.data_dir, FAILURE_LOG))
+
     @cached_property
     def failures(self) -> DataFrame:
         """Cleaned failures, one row per distinct non-blank line."""
         return clean_failure_log(self.log)
 
     def failures_with(self, *keep: str, where: Column | None = None) -> DataFrame:
-        """Cleaned failures carrying extra parsed-line columns, optionally filtered before de-duplication."""
+        """Cleaned failures carrying extra parsed-line columns, optionally filtered."""
+        if where is None:
+            return clean_failure_log(self.log, keep=keep)
+        if self.spread_log:
+            # Keep the parse after the spreading shuffle: filtering before
+            # de-duplication would be pushed below it, into the few scan tasks.
+            return clean_failure_log(self.log, keep=keep).where(where)
         return clean_failure_log(self.log, keep=keep, where=where)
 
     def failures_where(self, condition: Column) -> DataFrame:
-        """Cleaned failures satisfying ``condition``, filtered before de-duplication."""
-        return clean_failure_log(self.log, where=condition)
+        """Cleaned failures satisfying ``condition``.
+
+        On a scan with many splits the filter runs before de-duplication, so
+        only matching lines are shuffled.
+        """
+        return self.failures_with(where=condition)
 
     def month_failures(self, year: int, month: int) -> DataFrame:
         """Cleaned failures of one calendar month."""

@@ -26,8 +26,7 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     empty one. ``received_at`` is the file's modification time.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(
             F.col("value"),
             F.col("_metadata.file_path").alias("log_file"),

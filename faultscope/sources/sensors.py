@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SENSOR_COLUMNS = ["equipment_id", "sensor_id"]
 
@@ -29,8 +30,13 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*cleaned)
 
 
-def to_bigint(c: str) -> F.Column:
-    """Trimmed text converted to a 64-bit integer; non-integers become null."""
+def to_bigint(c: str, data_type: T.DataType) -> F.Column:
+    """A 64-bit integer id: integer columns are widened, text is trimmed and converted.
+
+    Text that is not an integer becomes null.
+    """
+    if isinstance(data_type, T.IntegralType):
+        return F.col(c).cast("bigint")
     return F.trim(F.col(c).cast("string")).try_cast("bigint")
 
 
@@ -40,7 +46,8 @@ def scan_sensor_sheet(sheet: DataFrame) -> DataFrame:
     missing = [c for c in SENSOR_COLUMNS if c not in sheet.columns]
     if missing:
         raise MissingColumnError(f"sensor sheet lacks {missing}; it has {sheet.columns}")
-    return sheet.select(*[to_bigint(c).alias(c) for c in SENSOR_COLUMNS])
+    types = {f.name: f.dataType for f in sheet.schema.fields}
+    return sheet.select(*[to_bigint(c, types[c]).alias(c) for c in SENSOR_COLUMNS])
 
 
 def read_sensor_csv(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8") -> DataFrame:

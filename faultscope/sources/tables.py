@@ -22,6 +22,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def needs_spread(df: DataFrame) -> bool:
+    """True when a scan has fewer input splits than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan with fewer input splits than cores over all cores.
 
@@ -31,10 +36,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     this partitioning instead of shuffling again. With as many splits as cores
     (any large dataset) the scan is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if not needs_spread(df):
         return df
-    return df.repartition(cores, *keys)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def read_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
