@@ -265,6 +265,30 @@ def pareto_equipment(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEA
     )
 
 
+def sensor_temperature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and month: lines, mean temperature, and its change against the previous calendar month.
+
+    A sensor whose mean reading keeps climbing month after month is wearing
+    out. ``prev_mean_temperature`` is null when the sensor has no temperature
+    in the preceding calendar month.
+    """
+    lines = Inputs(spark, data_dir).failures_where(F.col("log_ts").isNotNull() & F.col("sensor_id").isNotNull())
+    monthly = lines.groupBy("sensor_id", "year_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"), F.avg("temperature").alias("mean_temperature")
+    )
+    following = F.when(F.col("year_month") % 100 == 12, F.col("year_month") + 89).otherwise(F.col("year_month") + 1)
+    prev = monthly.select(
+        F.col("sensor_id").alias("prev_sensor"), following.alias("prev_next"), F.col("mean_temperature").alias("prev_mean_temperature")
+    )
+    joined = monthly.join(
+        prev, (monthly["sensor_id"] == prev["prev_sensor"]) & (monthly["year_month"] == prev["prev_next"]), "left"
+    )
+    return joined.select(
+        "sensor_id", "year_month", "lines", "mean_temperature", "prev_mean_temperature",
+        (F.col("mean_temperature") - F.col("prev_mean_temperature")).alias("change"),
+    )
+
+
 def repeat_failure_sensors(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH, min_days: int = 5
 ) -> DataFrame:
@@ -401,3 +425,15 @@ SELECT sensor_id, CAST(count(DISTINCT CAST(log_ts AS DATE)) AS BIGINT) AS days,
 FROM clean WHERE year_month = 202001 AND sensor_id IS NOT NULL
 GROUP BY sensor_id HAVING count(DISTINCT CAST(log_ts AS DATE)) >= 5
 """)
+
+SENSOR_TEMPERATURE_DRIFT_SQL = with_cleaned("""
+, monthly AS (
+    SELECT sensor_id, year_month, CAST(count(*) AS BIGINT) AS lines, avg(temperature) AS mean_temperature
+    FROM clean WHERE log_ts IS NOT NULL AND sensor_id IS NOT NULL GROUP BY sensor_id, year_month
+)
+SELECT m.sensor_id, m.year_month, m.lines, m.mean_temperature, p.mean_temperature AS prev_mean_temperature,
+       m.mean_temperature - p.mean_temperature AS change
+FROM monthly m LEFT JOIN monthly p
+  ON p.sensor_id = m.sensor_id
+ AND (CASE WHEN p.year_month % 100 = 12 THEN p.year_month + 89 ELSE p.year_month + 1 END) = m.year_month
+""")

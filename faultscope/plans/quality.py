@@ -114,6 +114,25 @@ def unparseable_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collector_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collector (the folder part of ``log_file``): files, lines, and lines arriving late.
+
+    A line is late when its file arrived more than 48 hours after the line's
+    time, very late beyond 480 hours; lines without a time are counted apart.
+    """
+    rows = Inputs(spark, data_dir).failures_with("received_at")
+    collector = F.substring_index(F.col("log_file"), "/", 1)
+    delay = (F.unix_micros("received_at") - epoch_micros_ntz("log_ts")) / F.lit(MICROS_PER_HOUR)
+    timed = rows.select(collector.alias("collector"), "log_file", delay.alias("delay_hours"))
+    return timed.groupBy("collector").agg(
+        F.count_distinct("log_file").cast("bigint").alias("files"),
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_if(F.col("delay_hours").isNull()).cast("bigint").alias("untimed_lines"),
+        F.count_if(F.col("delay_hours") > LATE_HOURS).cast("bigint").alias("late_lines"),
+        F.count_if(F.col("delay_hours") > VERY_LATE_HOURS).cast("bigint").alias("very_late_lines"),
+    )
+
+
 QUARANTINE_COLUMNS = ["log_file", "line_no", "raw_line", "reasons"]
 
 
@@ -303,3 +322,12 @@ WHERE log_ts IS NOT NULL
   AND (sensor_id IS NULL OR sensor_id NOT IN (SELECT sensor_id FROM equipment_sensors))
 GROUP BY year_month, sensor_id
 """)
+
+COLLECTOR_DELIVERY_HEALTH_SQL = with_cleaned("""
+SELECT split_part(log_file, '/', 1) AS collector, CAST(count(DISTINCT log_file) AS BIGINT) AS files,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(count_if(log_ts IS NULL) AS BIGINT) AS untimed_lines,
+       CAST(count_if((epoch_us(received_at) - epoch_us(log_ts)) / 3600000000.0 > 48) AS BIGINT) AS late_lines,
+       CAST(count_if((epoch_us(received_at) - epoch_us(log_ts)) / 3600000000.0 > 480) AS BIGINT) AS very_late_lines
+FROM clean GROUP BY 1
+""")

@@ -142,15 +142,15 @@ class UpdateLog:
 def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
     """A child session (same cluster, separate SQL settings) for starting streaming queries.
 
-    ``state_partitions`` fixes how many partitions the stateful operators use;
-    it is recorded in the checkpoint at the first start, so it should be
-    sized for the state the query will hold. Batches that carry no data are
-    skipped: results only change when lines arrive.
+    ``state_partitions`` fixes how many partitions the stateful operators use
+    (one per core by default); it is recorded in the checkpoint at the first
+    start, so it should be sized for the state the query will hold. Batches
+    that carry no data are skipped: results only change when lines arrive.
     """
     child = spark.newSession()
     child.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    if state_partitions:
-        child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    child.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return child
 
 

@@ -23,6 +23,7 @@ CASES = [
     (a.equipment_share_of_group, a.EQUIPMENT_SHARE_OF_GROUP_SQL),
     (a.pareto_equipment, a.PARETO_EQUIPMENT_SQL),
     (a.repeat_failure_sensors, a.REPEAT_FAILURE_SENSORS_SQL),
+    (a.sensor_temperature_drift, a.SENSOR_TEMPERATURE_DRIFT_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (q.validate_equipment_records, q.VALIDATE_EQUIPMENT_RECORDS_SQL),
     (q.duplicate_sensor_assignments, q.DUPLICATE_SENSOR_ASSIGNMENTS_SQL),
     (q.orphan_sensor_failures, q.ORPHAN_SENSOR_FAILURES_SQL),
+    (q.collector_delivery_health, q.COLLECTOR_DELIVERY_HEALTH_SQL),
 ]
 
 
