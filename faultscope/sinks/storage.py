@@ -98,22 +98,28 @@ def table_exists(spark: SparkSession, location: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
-def create_catalog_tables(spark: SparkSession, location: str, database: str | None = None) -> None:
-    """Declare the three stored tables in the session catalog over ``location``.
+def _ddl_type(data_type: T.DataType) -> str:
+    return data_type.simpleString()
 
-    Fails when a table of that name already exists, like ``CREATE TABLE``
-    without ``IF NOT EXISTS``.
+
+def create_catalog_tables(spark: SparkSession, location: str, database: str | None = None) -> list[str]:
+    """Declare the three stored tables in the session catalog over their folders.
+
+    Each is an external Parquet table; ``failures`` is partitioned by
+    ``year_month``. Fails when a table of that name already exists, like
+    ``CREATE TABLE`` without ``IF NOT EXISTS``. Returns the qualified names.
     """
+    names = []
     for name, schema in STORED_SCHEMAS.items():
         qualified = f"{database}.{name}" if database else name
-        spark.catalog.createTable(
-            qualified,
-            path=table_location(location, name),
-            source="parquet",
-            schema=schema,
-        )
+        columns = ", ".join(f"`{f.name}` {_ddl_type(f.dataType)}" for f in schema.fields)
+        partitioned = f" PARTITIONED BY ({', '.join(PARTITION_COLUMNS[name])})" if name in PARTITION_COLUMNS else ""
+        path = table_location(location, name).replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
         if name in PARTITION_COLUMNS:
             spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        names.append(qualified)
+    return names
 
 
 def append_jdbc(

@@ -105,3 +105,20 @@ def test_quarantine_and_load_split_lines(spark, sf_small, tmp_path):
     assert_same(quarantined, sf_small, quality.QUARANTINE_BAD_LOG_LINES_SQL)
     passing = loads.read_table(spark, location, "failures").count()
     assert passing + quarantined.count() == scans.clean_failure_log(spark, sf_small).count()
+
+
+def test_catalog_tables_over_stored_folders(spark, sf_small, tmp_path):
+    from faultscope.sinks.storage import create_catalog_tables
+
+    location = fresh(tmp_path)
+    loads.load_failure_log(spark, sf_small, location)
+    loads.load_sensor_assignments(spark, sf_small, location)
+    loads.load_equipment_records(spark, sf_small, location)
+    database = f"store_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database}")
+    names = create_catalog_tables(spark, location, database)
+    assert names == [f"{database}.failures", f"{database}.equipment_sensors", f"{database}.equipment"]
+    month = spark.sql(f"SELECT count(*) AS n FROM {database}.failures WHERE year_month = 202001").first().n
+    assert month == scans.clean_failure_log(spark, sf_small).where("year_month = 202001").count()
+    with pytest.raises(Exception):
+        create_catalog_tables(spark, location, database)
