@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faultscope.functions import field, is_blank, scrub_characters, split_fields, strip_final_cr
 
@@ -42,6 +43,17 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
     ).select("log_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "raw_line", "received_at")
 
 
+def read_log_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headerless tab-separated log files by field position into six text columns.
+
+    Quotes have no meaning (a quote cannot swallow a tab), short lines are
+    padded with nulls, fields after the sixth are dropped and blank lines are
+    skipped. This view has no line addresses; ``read_log_files`` keeps them.
+    """
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in RAW_FIELDS])
+    return spark.read.csv(path, sep="\t", header=False, quote="", escape="", schema=schema, mode="PERMISSIVE")
+
+
 def distinct_lines(log: DataFrame, *columns: str) -> DataFrame:
     """One row per (log_file, line_no), keeping the named columns.
 

@@ -98,3 +98,27 @@ def test_equipment_json_array(spark, tmp_path):
     path.write_text(json.dumps(records + [{"equipment_id": 3, "code": "X"}]), encoding="utf-8")
     with pytest.raises(MissingKeyError):
         require_equipment_keys(scan_equipment_records(read_equipment_json(spark, str(path))))
+
+
+def test_positional_tsv_reader(spark, log_dir):
+    from faultscope.sources.log import read_log_tsv
+
+    rows = read_log_tsv(spark, f"{log_dir}/*/*.log").collect()
+    # Blank and space-only lines are skipped by the reader; quotes do not group tabs.
+    assert len(rows) == len([line for line in LOG_LINES if line.strip()])
+    short = [r for r in rows if r.sensor == "sensor[4]:"][0]
+    assert short.label is None and short.temperature is None
+    extra = [r for r in rows if r.sensor == "sensor[]:"][0]
+    assert extra.vibration == "1e2)"
+
+
+def test_drop_and_rename_reject_unknown_columns(spark):
+    from faultscope.operators.columns import drop_columns, rename_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], "log_date int, ERROR int, sensor_id int")
+    assert drop_columns(df, "ERROR").columns == ["log_date", "sensor_id"]
+    assert rename_columns(df, {"ERROR": "level"}).columns == ["log_date", "level", "sensor_id"]
+    with pytest.raises(KeyError):
+        drop_columns(df, "to_drop_column")
+    with pytest.raises(KeyError):
+        rename_columns(df, {"missing": "x"})
