@@ -74,15 +74,28 @@ def write_table(
     if columns is None and name in STORED_SCHEMAS:
         columns = STORED_SCHEMAS[name].fieldNames()
     out = df.select(*columns) if columns else df
+    if partition_by:
+        out = rebalance(out, partition_by)
     writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table_location(location, name))
 
 
+def rebalance(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    Without it every task writes a file into every partition it holds. The
+    rebalance hint lets adaptive execution merge small output partitions and
+    split a large one (a busy month) over several tasks.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def replace_partitions(df: DataFrame, location: str, name: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df``; all others keep their rows."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    out = rebalance(df, partition_by)
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(table_location(location, name))
 
 
