@@ -78,10 +78,14 @@ def stream_windowed_failures_10min(
 
     ``landing_dir`` holds one Parquet file per delivered log file (in any
     sub-folder layout), each with its arrival as modification time; with one
-    file per trigger the watermark advances between deliveries.
+    file per trigger the watermark advances between deliveries. State
+    partitions default to the size of what has landed so far.
     """
     work = new_work_dir(spark, "stream-windows")
     sink = jobs.UpdateLog(work, "sensor_window_counts", jobs.SENSOR_WINDOW_SCHEMA)
+    if state_partitions is None:
+        landed = spark.read.option("recursiveFileLookup", "true").parquet(landing_dir).count()
+        state_partitions = jobs.state_partitions_for(spark, landed)
     streaming = jobs.streaming_session(spark, state_partitions)
 
     def run():

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultscope.functions import epoch_micros_ntz
 from faultscope.operators.cleaning import CLEAN_COLUMNS, parse_lines
-from faultscope.sinks.storage import replace_partitions, table_exists, table_location
+from faultscope.sinks.storage import table_exists, table_location
 
 LOG_SCHEMA = T.StructType(
     [
@@ -126,7 +126,12 @@ class UpdateLog:
     schema: T.StructType
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), self.location, self.name, ["batch_id"])
+        # Written as it comes: adaptive execution is off inside micro-batches,
+        # so a rebalancing step would add a full shuffle to every batch.
+        out = batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        out.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+            table_location(self.location, self.name)
+        )
 
     def current(self, spark: SparkSession, keys: list[str], value: str) -> DataFrame:
         """The latest value of ``value`` for every key (no rows before the first update)."""
@@ -154,6 +159,16 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
     return child
 
 
+def state_partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = 1_000_000) -> int:
+    """State partitions sized to the expected volume: one per ``rows_per_partition`` rows, 2 to one per core.
+
+    Every micro-batch runs one task per state partition and operator, so a
+    small stream pays for each partition on every batch.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(2, min(cores, -(-rows // rows_per_partition)))
+
+
 def run_available(writer, checkpoint: str) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source allows, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
