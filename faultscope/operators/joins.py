@@ -16,7 +16,7 @@ shuffled otherwise, with adaptive execution splitting a hot sensor's partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ENRICHED_COLUMNS = ["log_file", "line_no", "log_ts", "sensor_id", "equipment_id", "code", "group_name"]
@@ -36,7 +36,7 @@ def sensor_equipment(sensors: DataFrame, equipment: DataFrame, how: str = "left"
     return joined.select("sensor_id", e["equipment_id"], "code", "group_name")
 
 
-def month_condition(year: int, month: int) -> F.Column:
+def month_condition(year: int, month: int) -> Column:
     """``year_month`` equal to the given month (false for a null time)."""
     return F.col("year_month") == F.lit(year * 100 + month)
 

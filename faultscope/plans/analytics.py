@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultscope.functions import epoch_micros_ntz
-from faultscope.operators.aggregates import equipment_code_counts, top_equipment_order
+from faultscope.operators.aggregates import top_equipment_order
 from faultscope.operators.joins import match, sensor_counts
 from faultscope.plans.common_sql import with_cleaned
 from faultscope.plans.inputs import Inputs

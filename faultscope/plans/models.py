@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultscope.operators.joins import match, sensor_counts
@@ -85,15 +85,15 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("anomaly", F.coalesce(F.col("score") > limit, F.lit(False)))
 
 
-def _month_index(ym: F.Column) -> F.Column:
+def _month_index(ym: Column) -> Column:
     return (F.floor(ym / 100) * 12 + ym % 100 - 1).cast("bigint")
 
 
-def _series_sums(first: F.Column, last: F.Column) -> tuple[F.Column, F.Column, F.Column]:
+def _series_sums(first: Column, last: Column) -> tuple[Column, Column, Column]:
     """n, sum of t and sum of t^2 for the integers t = first..last."""
     n = last - first + 1
 
-    def upto(x: F.Column, power: int) -> F.Column:
+    def upto(x: Column, power: int) -> Column:
         if power == 1:
             return x * (x + 1) / 2
         return x * (x + 1) * (2 * x + 1) / 6

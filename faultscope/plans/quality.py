@@ -7,7 +7,7 @@ assignment and equipment records that are incomplete or ambiguous.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultscope.functions import epoch_micros_ntz, is_blank, parse_log_timestamp, split_fields, strip_final_cr
@@ -24,7 +24,7 @@ LATE_HOURS = 48
 VERY_LATE_HOURS = 480
 
 
-def _utc_year_month(ts_col: str) -> F.Column:
+def _utc_year_month(ts_col: str) -> Column:
     """year*100+month of a zoned timestamp in UTC, whatever the session zone."""
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts_col)) / F.lit(MICROS_PER_DAY)).cast("int"))
     return (F.year(day) * 100 + F.month(day)).cast("int")

@@ -7,7 +7,7 @@ names give the same result. Ids are read as text and converted once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,7 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*cleaned)
 
 
-def to_bigint(c: str, data_type: T.DataType) -> F.Column:
+def to_bigint(c: str, data_type: T.DataType) -> Column:
     """A 64-bit integer id: integer columns are widened, text is trimmed and converted.
 
     Text that is not an integer becomes null.
