@@ -17,13 +17,14 @@ from faultscope.operators.cleaning import clean_failure_log
 from faultscope.operators.joins import month_condition, sensor_equipment
 from faultscope.sources.equipment import scan_equipment_records
 from faultscope.sources.sensors import scan_sensor_sheet
+from faultscope.sources.log import LINE_KEY
 from faultscope.sources.tables import (
     FAILURE_LOG,
     needs_spread,
     read_equipment_rows,
-    read_failure_log,
     read_sensor_rows,
     read_table,
+    spread_evenly,
 )
 
 
@@ -33,14 +34,20 @@ class Inputs:
     data_dir: str
 
     @cached_property
-    def log(self) -> DataFrame:
-        """Raw log lines, spread over the cores when the scan has few splits."""
-        return read_failure_log(self.spark, self.data_dir)
+    def _raw_log(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, FAILURE_LOG)
 
     @cached_property
     def spread_log(self) -> bool:
-        """Whether the log scan had fewer splits than cores and was spread by a shuffle."""
-        return needs_spread(read_table(self.spark, self.data_dir, FAILURE_LOG))
+        """Whether the log scan has fewer splits than cores and is spread by a shuffle."""
+        return needs_spread(self._raw_log)
+
+    @cached_property
+    def log(self) -> DataFrame:
+        """Raw log lines, spread over the cores on the line key when the scan has few splits."""
+        if self.spread_log:
+            return spread_evenly(self._raw_log, *LINE_KEY)
+        return self._raw_log
 
     @cached_property
     def failures(self) -> DataFrame:

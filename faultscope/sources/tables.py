@@ -38,6 +38,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """
     if not needs_spread(df):
         return df
+    return spread_evenly(df, *keys)
+
+
+def spread_evenly(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows on ``keys`` into one partition per core."""
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
