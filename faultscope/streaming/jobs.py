@@ -111,7 +111,11 @@ def to_ntz(instant: Column) -> Column:
 def clean_stream(lines: DataFrame, dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
     """Typed failure rows of a line stream, each (log_file, line_no) once.
 
-    Keeps ``received_at`` for downstream watermarks.
+    Keeps ``received_at`` for downstream watermarks. A row whose
+    ``received_at`` is more than ``dedup_horizon`` older than the newest
+    delivery seen is treated as late and dropped: right for a re-delivered
+    copy, which repeats the original arrival time, but a file that lands that
+    far out of order needs a longer horizon.
     """
     parsed = parse_lines(lines).select("log_file", "line_no", "received_at", *CLEAN_COLUMNS)
     return parsed.withWatermark("received_at", dedup_horizon).dropDuplicates(["log_file", "line_no", "received_at"])
