@@ -17,6 +17,7 @@ from faultscope.operators.quality import consecutive_runs, reasons, redelivered_
 from faultscope.plans.common_sql import with_cleaned
 from faultscope.plans.inputs import Inputs
 from faultscope.sources.log import LINE_KEY, distinct_lines
+from faultscope.sources.tables import FAILURE_LOG, read_table
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -41,9 +42,19 @@ def unknown_equipment_assignments(spark: SparkSession, data_dir: str) -> DataFra
     return joined.select("sensor_id", "equipment_id", "copies", F.coalesce("n", F.lit(0)).cast("bigint").alias("lines"))
 
 
+def _by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw log lines hashed by ``log_file``.
+
+    De-duplication by (log_file, line_no) and the per-file step after it both
+    reuse this one exchange; a delivered file is bounded in size, so no task
+    receives a hot key.
+    """
+    return read_table(spark, data_dir, FAILURE_LOG).repartition("log_file")
+
+
 def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of two or more consecutive lines of a file with identical text."""
-    lines = distinct_lines(Inputs(spark, data_dir).log, "raw_line")
+    lines = distinct_lines(_by_file(spark, data_dir), "raw_line")
     runs = consecutive_runs(lines, "log_file", "line_no", "raw_line")
     return runs.select(
         "log_file", F.col("first_position").cast("bigint").alias("first_line"), F.col("copies").cast("bigint"), "raw_line"
@@ -87,7 +98,7 @@ def join_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered file: lines, blank lines, lines with a bad time, time range, arrival."""
-    log = Inputs(spark, data_dir).log
+    log = _by_file(spark, data_dir)
     line = strip_final_cr("raw_line")
     blank = is_blank(line)
     ts = F.when(~blank, parse_log_timestamp(nth_field(split_fields(line), 1)))
