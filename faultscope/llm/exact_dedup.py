@@ -42,6 +42,8 @@ def _texts(docs: DataFrame) -> DataFrame:
 def _state_session(spark: SparkSession) -> SparkSession:
     child = spark.newSession()
     child.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # A state partition leaves the disk of its executor once it is committed to the checkpoint.
+    child.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")
     child.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     child.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     return child
