@@ -148,6 +148,17 @@ def decoded(shared: list[int], rest: list[bytes], values: list) -> Iterator[tupl
         yield n, suffix, value
 
 
+def nearest_of_other_branch(branch: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """For members in order, the prefix each shares with the last one before it that is on another branch.
+
+    ``near`` is the prefix shared with the member just before. It is the
+    running minimum within each stretch of one branch; lowering every further
+    stretch by more than any prefix lets one pass do for all of them.
+    """
+    lower = np.cumsum(np.concatenate([[0], branch[1:] != branch[:-1]])) * (LENGTH + 1)
+    return np.minimum.accumulate(near - lower) + lower
+
+
 def common_stretches(lcp: list[int], before: list[bytes]) -> list[tuple[int, int]]:
     """For suffixes in order, how far repeats of at least ``LENGTH`` bytes reach before and after each anchor.
 
@@ -156,34 +167,32 @@ def common_stretches(lcp: list[int], before: list[bytes]) -> list[tuple[int, int
     length form a node; among its members in order of ``before``, the nearest
     one from another branch has the longest common bytes before the anchor.
     """
-    reach = [(0, 0)] * len(before)
+    lcps = np.array(lcp)
+    reach = np.zeros((len(before), 2), dtype=np.int64)
     order = sorted(range(len(before)), key=before.__getitem__)
-    nodes = [(0, len(before), order)]
+    near = [0, *(shared_prefix(before[a], before[b]) for a, b in zip(order, order[1:]))]
+    nodes = [(0, len(before), np.array(order), np.array(near))]
     while nodes:
-        low, high, members = nodes.pop()
-        if high - low < 2:
-            continue
-        after = min(lcp[low + 1 : high])
-        starts = [low, *(i for i in range(low + 1, high) if lcp[i] == after)]
-        branch = np.zeros(high - low, dtype=np.int64)
-        branch[[s - low for s in starts[1:]]] = 1
-        branch = branch.cumsum().tolist()
+        low, high, members, near = nodes.pop()
+        inner = lcps[low + 1 : high]
+        after = inner.min()
+        starts = np.flatnonzero(inner == after) + low + 1
+        branch = np.searchsorted(starts, members, side="right")
         if after + BEFORE >= LENGTH:
-            for direction in (members, members[::-1]):
-                last, other = None, None  # the member before, and the nearest one of another branch than it
-                for m in direction:
-                    if last is not None and branch[last - low] != branch[m - low]:
-                        other = last
-                    if other is not None:
-                        ahead = shared_prefix(before[m], before[other])
-                        if ahead + after >= LENGTH:
-                            reach[m] = (max(reach[m][0], ahead), max(reach[m][1], after))
-                    last = m
-        inside: list[list[int]] = [[] for _ in starts]
-        for m in members:
-            inside[branch[m - low]].append(m)
-        nodes += [(s, e, own) for s, e, own in zip(starts, [*starts[1:], high], inside) if e - s > 1]
-    return reach
+            behind = np.concatenate([[0], near[:0:-1]])
+            ahead = np.maximum(nearest_of_other_branch(branch, near), nearest_of_other_branch(branch[::-1], behind)[::-1])
+            long = ahead + after >= LENGTH
+            at = members[long]
+            reach[at] = np.maximum(reach[at], np.column_stack([ahead[long], np.full(len(at), after)]))
+        edges = [low, *starts.tolist(), high]
+        if len(edges) <= high - low:  # some branch has several members
+            places = np.argsort(branch, kind="stable")
+            for start, end in zip(edges, edges[1:]):
+                if end - start > 1:
+                    own = places[start - low : end - low]
+                    between = np.minimum.reduceat(near[: own[-1] + 1], own[:-1] + 1)
+                    nodes.append((start, end, members[own], np.concatenate([[0], between])))
+    return [tuple(r) for r in reach.tolist()]
 
 
 def text_bytes(docs: DataFrame) -> DataFrame:
@@ -203,13 +212,16 @@ def anchor_contexts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            keys, contexts, columns = [], [], []
             for text in batch["text"]:
                 data = text.encode()
                 at, grams = anchors(data)
-                if len(at):
-                    places = at.tolist()
-                    contexts = [xxhash.xxh3_128_digest(data[max(0, a - BEFORE) : a + LENGTH] + b"%d" % min(a, BEFORE)) for a in places]
-                    yield pd.DataFrame({"key": hashlib.md5(data).digest(), "at": at, "gram": grams.view(np.int64), "context": contexts, "before": np.minimum(at, BEFORE), "after": np.minimum(len(data) - at, LENGTH)})
+                keys += [hashlib.md5(data).digest()] * len(at)
+                contexts += [xxhash.xxh3_128_digest(data[max(0, a - BEFORE) : a + LENGTH] + b"%d" % min(a, BEFORE)) for a in at.tolist()]
+                columns.append((at, grams.view(np.int64), np.minimum(at, BEFORE), np.minimum(len(data) - at, LENGTH)))
+            numbers = {name: np.concatenate(parts) for name, parts in zip(("at", "gram", "before", "after"), zip(*columns))}
+            if keys:
+                yield pd.DataFrame({"key": keys, "context": contexts, **numbers})
 
     return map_rows(docs.select(F.coalesce("text", F.lit("")).alias("text")), run, "key binary, at int, gram long, context binary, before int, after int")
 
@@ -271,9 +283,10 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     resolved = runs.groupBy("bucket").applyInPandas(resolve_bucket, "context binary, before int, after int")
     whole = contexts.where((F.col("n") > 1) & (F.col("first.before") + F.col("first.after") >= LENGTH)).select("context", "first.before", "first.after")
     reach = stored(resolved.unionByName(whole).groupBy("context").agg(F.max("before").alias("reach_before"), F.max("after").alias("reach_after")), "repeats")
-    spans = every.select("key", "at", "context").distinct().join(reach, "context")
+    spans = every.select("key", "at", "context").join(reach, "context")
+    # Copies of a text bring the same spans, which are kept once.
     span = F.struct((F.col("at") - F.col("reach_before")).alias("start"), (F.col("at") + F.col("reach_after")).alias("end"))
-    return spans.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return spans.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
 
 
 def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
