@@ -278,7 +278,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     places = contexts.join(several, "gram", "left_semi").groupBy("first.key").agg(F.collect_list(F.struct("first.at", "gram", "context")).alias("places"))
     texts = text_bytes(docs).select("key", "packed")
     one_each = texts.join(places, "key").dropDuplicates(["key"])
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # one is in memory at a time
     runs = suffix_runs(one_each.select("packed", "places"), buckets)
     resolved = runs.groupBy("bucket").applyInPandas(resolve_bucket, "context binary, before int, after int")
     whole = contexts.where((F.col("n") > 1) & (F.col("first.before") + F.col("first.after") >= LENGTH)).select("context", "first.before", "first.after")
