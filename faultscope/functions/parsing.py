@@ -112,4 +112,7 @@ def next_month(year: int, month: int) -> tuple[int, int]:
 
 def epoch_micros_ntz(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a timestamp without zone, read as UTC."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+    # Built from the clock fields: differences of timestamps would follow the session's time zone.
+    ts = _col(ts)
+    minutes = (F.unix_date(F.to_date(ts)).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")

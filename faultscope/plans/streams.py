@@ -8,13 +8,15 @@ current contents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from faultscope.operators.cleaning import parse_lines
 from faultscope.plans.common_sql import with_cleaned
 from faultscope.plans.inputs import Inputs
 from faultscope.session import new_work_dir
 from faultscope.sinks.storage import read_table
-from faultscope.sources.tables import FAILURE_LOG, table_path
+from faultscope.sources.tables import FAILURE_LOG, read_table as read_table_rows, table_path
 from faultscope.streaming import jobs
 
 BURST_THRESHOLD = 20
@@ -71,26 +73,31 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str, threshold: int = BUR
     return sink.current(spark, ["equipment_id", "window_start"], "failures")
 
 
-def stream_windowed_failures_10min(
-    spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, state_partitions: int | None = None
-) -> DataFrame:
-    """Lines per sensor in ten-minute windows with a seven-day watermark, over a landing folder.
+def arrival_watermarks(failures: DataFrame, delay: str = "7 days") -> DataFrame:
+    """``received_at``, ``mark``: the greatest log time among earlier arrivals, minus ``delay``.
 
-    ``landing_dir`` holds one Parquet file per delivered log file (in any
-    sub-folder layout), each with its arrival as modification time; with one
-    file per trigger the watermark advances between deliveries. State
-    partitions default to the size of what has landed so far.
+    The running maximum goes over days first and then within each day.
     """
+    arrivals = failures.groupBy("received_at").agg(F.max("log_ts").alias("latest")).withColumn("day", F.to_date("received_at"))
+    days = arrivals.groupBy("day").agg(F.max("latest").alias("latest"))
+    earlier = (Window.unboundedPreceding, -1)
+    days = days.select("day", F.max("latest").over(Window.orderBy("day").rowsBetween(*earlier)).alias("days_before"))
+    within = F.max("latest").over(Window.partitionBy("day").orderBy("received_at").rowsBetween(*earlier))
+    return arrivals.withColumn("within", within).join(days, "day").select("received_at", (F.greatest("within", "days_before") - F.expr(f"interval {delay}")).alias("mark"))
+
+
+def stream_windowed_failures_10min(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Lines per sensor in ten-minute windows from the streamed log, without lines over seven days late."""
     work = new_work_dir(spark, "stream-windows")
     sink = jobs.UpdateLog(work, "sensor_window_counts", jobs.SENSOR_WINDOW_SCHEMA)
-    if state_partitions is None:
-        landed = spark.read.option("recursiveFileLookup", "true").parquet(landing_dir).count()
-        state_partitions = jobs.state_partitions_for(spark, landed)
-    streaming = jobs.streaming_session(spark, state_partitions)
+    streaming = jobs.streaming_session(spark)
+    marks = arrival_watermarks(parse_lines(read_table_rows(streaming, data_dir, FAILURE_LOG)))
+    marks.write.parquet(f"{work}/watermarks")
+    marks = streaming.read.parquet(f"{work}/watermarks")
 
     def run():
-        lines = jobs.read_log_stream(streaming, landing_dir, files_per_trigger, recursive=True)
-        jobs.windowed_sensor_counts(lines, sink, f"{work}/_checkpoint")
+        lines = jobs.read_log_stream(streaming, table_path(data_dir, FAILURE_LOG), files_per_trigger)
+        jobs.windowed_sensor_counts(lines, marks, sink, f"{work}/_checkpoint")
 
     _restartable(run)
     return sink.current(spark, ["sensor_id", "window_start"], "lines")
@@ -111,3 +118,22 @@ STREAM_BURST_ALERTS_SQL = with_cleaned("""
 SELECT equipment_id, time_bucket(INTERVAL 1 HOUR, log_ts) AS window_start, CAST(count(*) AS BIGINT) AS failures
 FROM matched_all GROUP BY equipment_id, time_bucket(INTERVAL 1 HOUR, log_ts) HAVING count(*) >= 20
 """)
+
+STREAM_WINDOWED_FAILURES_10MIN_SQL = with_cleaned("""
+, arrivals AS (
+    SELECT received_at, max(log_ts) AS latest FROM clean WHERE log_ts IS NOT NULL GROUP BY received_at
+),
+marks AS (
+    SELECT received_at,
+           max(latest) OVER (ORDER BY received_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 7 DAY AS mark
+    FROM arrivals
+),
+kept AS (
+    SELECT c.sensor_id, time_bucket(INTERVAL 10 MINUTE, c.log_ts) AS window_start, m.mark
+    FROM clean c LEFT JOIN marks m ON m.received_at = c.received_at
+    WHERE c.log_ts IS NOT NULL AND c.sensor_id IS NOT NULL
+)
+SELECT sensor_id, window_start, CAST(count(*) AS BIGINT) AS lines
+FROM kept WHERE mark IS NULL OR window_start + INTERVAL 10 MINUTE > mark
+GROUP BY sensor_id, window_start
+""")

@@ -10,11 +10,8 @@ folder, and writes through a sink that tolerates a replayed micro-batch:
   a key is the one from the latest batch that changed it;
 * the line load uses the file sink, whose commit log makes it exactly-once.
 
-Re-delivered copies of a line carry the same ``received_at`` (they are the
-same row loaded twice), so de-duplication is keyed on (log_file, line_no,
-received_at) under a watermark on ``received_at``: the de-duplication state is
-dropped once deliveries have moved ``dedup_horizon`` past it instead of
-growing with every line ever seen.
+Re-delivered copies are recognised by (log_file, line_no), however late they
+come: the de-duplication state never expires and is kept on disk, not in memory.
 """
 
 from __future__ import annotations
@@ -39,8 +36,6 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
-DEDUP_HORIZON = "30 days"
-
 EQUIPMENT_MONTH_SCHEMA = T.StructType(
     [
         T.StructField("year_month", T.IntegerType()),
@@ -108,17 +103,10 @@ def to_ntz(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
 
 
-def clean_stream(lines: DataFrame, dedup_horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Typed failure rows of a line stream, each (log_file, line_no) once.
-
-    Keeps ``received_at`` for downstream watermarks. A row whose
-    ``received_at`` is more than ``dedup_horizon`` older than the newest
-    delivery seen is treated as late and dropped: right for a re-delivered
-    copy, which repeats the original arrival time, but a file that lands that
-    far out of order needs a longer horizon.
-    """
-    parsed = parse_lines(lines).select("log_file", "line_no", "received_at", *CLEAN_COLUMNS)
-    return parsed.withWatermark("received_at", dedup_horizon).dropDuplicates(["log_file", "line_no", "received_at"])
+def clean_stream(lines: DataFrame) -> DataFrame:
+    """Typed failure rows of a line stream, each (log_file, line_no) once, in whatever order files arrive."""
+    parsed = parse_lines(lines).select("log_file", "line_no", *CLEAN_COLUMNS)
+    return parsed.dropDuplicates(["log_file", "line_no"])
 
 
 @dataclass
@@ -158,21 +146,12 @@ def streaming_session(spark: SparkSession, state_partitions: int | None = None)
     """
     child = spark.newSession()
     child.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    child.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     child.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return child
 
 
-def state_partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = 1_000_000) -> int:
-    """State partitions sized to the expected volume: one per ``rows_per_partition`` rows, 2 to one per core.
-
-    Every micro-batch runs one task per state partition and operator, so a
-    small stream pays for each partition on every batch.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    return max(2, min(cores, -(-rows // rows_per_partition)))
-
-
 def run_available(writer, checkpoint: str) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source allows, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -195,22 +174,17 @@ def equipment_month_counts(lines: DataFrame, mapping_inner: DataFrame, sink: Upd
     return run_available(writer, checkpoint)
 
 
-def windowed_sensor_counts(
-    lines: DataFrame, sink: UpdateLog, checkpoint: str, watermark: str = "7 days", window: str = "10 minutes"
-) -> StreamingQuery:
-    """Lines per sensor in fixed event-time windows, dropping lines behind the watermark.
+def windowed_sensor_counts(lines: DataFrame, marks: DataFrame, sink: UpdateLog, checkpoint: str, window: str = "10 minutes") -> StreamingQuery:
+    """Lines per sensor in fixed event-time windows, dropping lines behind the watermark of their arrival.
 
-    The watermark follows the greatest ``log_ts`` seen in earlier micro-batches
-    minus ``watermark``; a line whose window ends at or before it is dropped,
-    and a window's state is released once it closes. De-duplication is keyed
-    on the window as well, so its state is released with the window.
+    ``marks`` gives each ``received_at`` its watermark (null: none yet). A line
+    whose window ends at or before it is dropped, so the counts do not depend on
+    how the arrivals are cut into micro-batches.
     """
-    parsed = parse_lines(lines).select("log_file", "line_no", "log_ts", "sensor_id")
-    timed = parsed.where(F.col("log_ts").isNotNull()).withColumn("event_time", event_time())
-    marked = timed.withWatermark("event_time", watermark).where(F.col("sensor_id").isNotNull())
-    windowed = marked.withColumn("win", F.window("event_time", window))
-    unique = windowed.dropDuplicates(["log_file", "line_no", "win"])
-    counts = unique.groupBy("win", "sensor_id").agg(F.count(F.lit(1)).alias("lines"))
+    parsed = parse_lines(lines).select("log_file", "line_no", "received_at", "log_ts", "sensor_id")
+    timed = parsed.where("log_ts is not null and sensor_id is not null").withColumn("win", F.window(event_time(), window))
+    on_time = timed.join(marks, "received_at", "left").where(F.col("mark").isNull() | (to_ntz(F.col("win.end")) > F.col("mark")))
+    counts = on_time.dropDuplicates(["log_file", "line_no"]).groupBy("win", "sensor_id").agg(F.count(F.lit(1)).alias("lines"))
     out = counts.select("sensor_id", to_ntz(F.col("win.start")).alias("window_start"), "lines")
     writer = out.writeStream.outputMode("update").foreachBatch(sink.write)
     return run_available(writer, checkpoint)

@@ -33,13 +33,11 @@ def spark():
         "faultscope-tests",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": f"{work}/warehouse",
+            "spark.sql.warehouse.dir": f"{work}/warehouse", "spark.checkpoint.dir": f"{work}/checkpoints",
             "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{work}/checkpoints")
     yield session
     session.stop()
 

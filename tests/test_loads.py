@@ -82,9 +82,8 @@ def test_incremental_ingest_survives_a_stop(spark, sf_small, tmp_path):
     days = sorted(r.d for r in log.select(received_day().alias("d")).distinct().collect())
     cut = days[len(days) // 3]
     ingest_new_files(spark, log.where(received_day() <= cut), location)
-    # A run that writes its days but stops before recording them in the manifest.
-    pending = ingest.pending_files(spark, log, location).select("received_day").distinct()
-    ingest.write_days(log, pending, location)
+    # A run that writes its files but stops before recording them in the manifest.
+    ingest.write_files(log, ingest.pending_files(spark, log, location), location, ingest.next_load_id(spark, location))
     ingest_new_files(spark, log, location)
     assert ingest_new_files(spark, log, location) == 0
     got = read_ingested(spark, location)
@@ -93,6 +92,15 @@ def test_incremental_ingest_survives_a_stop(spark, sf_small, tmp_path):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
+def test_new_file_of_a_loaded_day_keeps_the_others(spark, sf_small, tmp_path):
+    location = fresh(tmp_path)
+    log = read_failure_log(spark, sf_small)
+    files = sorted(r.log_file for r in log.select("log_file").distinct().collect())
+    for part in (files[::2], files[1::2]):  # each source holds its own files only
+        ingest_new_files(spark, log.where(log.log_file.isin(part)), location)
+    assert sorted(map(tuple, read_ingested(spark, location).collect()), key=str) == sorted(map(tuple, scans.clean_failure_log(spark, sf_small).collect()), key=str)
+
+
 def test_incremental_ingest_query_matches_cleaning(spark, sf_medium):
     assert_same(loads.incremental_log_ingest(spark, sf_medium), sf_medium, scans.CLEAN_FAILURE_LOG_SQL)
 

@@ -11,6 +11,7 @@ CASES = [
     (st.stream_failure_counts_by_equipment_month, st.STREAM_FAILURE_COUNTS_BY_EQUIPMENT_MONTH_SQL),
     (st.stream_dedup_log_lines, st.STREAM_DEDUP_LOG_LINES_SQL),
     (st.stream_burst_alerts, st.STREAM_BURST_ALERTS_SQL),
+    (st.stream_windowed_failures_10min, st.STREAM_WINDOWED_FAILURES_10MIN_SQL),
 ]
 
 
