@@ -51,6 +51,6 @@ def approx_top_sensors(spark: SparkSession, data_dir: str, share: float = 0.01)
     combined on each task before the shuffle, so the result is exact.
     """
     rows = Inputs(spark, data_dir).failures_where(F.col("sensor_id").isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("sensor_id").agg(F.count(F.lit(1)).cast("bigint").alias("lines_est"))
+    total = counts.select(F.sum("lines_est")).scalar()
     return counts.where(F.col("lines_est") >= F.lit(share) * total)

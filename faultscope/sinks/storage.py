@@ -129,7 +129,7 @@ def create_catalog_tables(spark: SparkSession, location: str, database: str | No
         partitioned = f" PARTITIONED BY ({', '.join(PARTITION_COLUMNS[name])})" if name in PARTITION_COLUMNS else ""
         path = table_location(location, name).replace("'", "\\'")
         spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
-        if name in PARTITION_COLUMNS:
+        if name in PARTITION_COLUMNS and table_exists(spark, location, name):
             spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         names.append(qualified)
     return names

@@ -51,8 +51,21 @@ def scan_sensor_sheet(sheet: DataFrame) -> DataFrame:
 
 
 def read_sensor_csv(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UTF-8") -> DataFrame:
-    """Read a delimited sensor sheet with a header, every column as text.
+    """Read one sheet or a folder of sheets, every file by its own header; columns are text.
 
-    No schema is inferred; ``scan_sensor_sheet`` picks and converts columns.
+    Files with the same header line are read together, and the columns of
+    differing sheets are matched by their normalised names.
+    ``scan_sensor_sheet`` picks and converts columns.
     """
-    return spark.read.csv(path, sep=sep, header=True, encoding=encoding, inferSchema=False)
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    sheets = None
+    for row in headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).orderBy("header").collect():
+        sheet = normalize_column_names(spark.read.csv(row["files"], sep=sep, header=True, encoding=encoding, inferSchema=False))
+        missing = [c for c in SENSOR_COLUMNS if c not in sheet.columns]
+        if missing:
+            raise MissingColumnError(f"sensor sheet {row['files'][0]} lacks {missing}; it has {sheet.columns}")
+        sheets = sheet if sheets is None else sheets.unionByName(sheet, allowMissingColumns=True)
+    if sheets is None:
+        raise MissingColumnError(f"no sensor sheet with a header under {path}")
+    return sheets
