@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultscope.llm.shared import map_rows, read_table, tokenizer_path
+from faultscope.llm.shared import map_rows, read_table, stored, tokenizer_path
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,8 +46,11 @@ def token_lengths(docs: DataFrame, rank_file: str) -> DataFrame:
 
 
 def length_histogram(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``n_tokens``, ``documents``: how many documents have each encoded length."""
-    return token_lengths(docs, rank_file).groupBy("n_tokens").agg(F.count("*").alias("documents"))
+    """``n_tokens``, ``documents``: how many documents have each encoded length.
+
+    Stored, as the sums read it more than once and the documents are to be encoded once.
+    """
+    return stored(token_lengths(docs, rank_file).groupBy("n_tokens").agg(F.count("*").alias("documents")), "length-histogram")
 
 
 def with_suffix_sums(histogram: DataFrame) -> DataFrame:
