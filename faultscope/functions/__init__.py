@@ -13,6 +13,7 @@ from faultscope.functions.parsing import (
     scrub_characters,
     split_fields,
     strip_final_cr,
+    timestamp_from_micros,
     year_month,
 )
 from faultscope.functions.rounding import average_half_up, percent_half_even
@@ -32,5 +33,6 @@ __all__ = [
     "scrub_characters",
     "split_fields",
     "strip_final_cr",
+    "timestamp_from_micros",
     "year_month",
 ]

@@ -116,3 +116,10 @@ def epoch_micros_ntz(ts: Column | str) -> Column:
     ts = _col(ts)
     minutes = (F.unix_date(F.to_date(ts)).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
     return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def timestamp_from_micros(col: str) -> Column:
+    """The zone-free timestamp of ``epoch_micros_ntz``; the session time zone plays no part."""
+    day = 86_400_000_000
+    seconds = (F.pmod(F.col(col), F.lit(day)) / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.floor(F.col(col) / F.lit(day)).cast("int"), secs=seconds)

@@ -19,6 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultscope.sources.log import LINE_KEY
+
+KEY_PARTS = 16
+
 ENRICHED_COLUMNS = ["log_file", "line_no", "log_ts", "sensor_id", "equipment_id", "code", "group_name"]
 
 
@@ -69,3 +73,15 @@ def sensor_counts(failures: DataFrame, *keys: str) -> DataFrame:
     then summed, which equals counting joined lines.
     """
     return failures.groupBy("sensor_id", *keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def join_per_key(lines: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Log lines joined to ``per_key``, which has at most one row per ``key``.
+
+    The lines of a key are dealt over ``KEY_PARTS`` parts by their address and
+    its row is repeated for each part, so a sensor that writes much of the log
+    is spread over as many tasks.
+    """
+    part = F.pmod(F.xxhash64(*LINE_KEY), F.lit(KEY_PARTS)).cast("int")
+    repeated = per_key.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))))
+    return lines.withColumn("part", part).join(repeated, [key, "part"], how).drop("part")

@@ -1,8 +1,7 @@
 """Generic data-quality operators: repeated keys, runs of equal values, reasons.
 
 These look for rows the reports would count more than once or could not use,
-without moving more data than needed: keys are counted first (a shuffle of
-the key columns only), and wide rows are fetched only for keys that repeat.
+without moving more data than needed.
 """
 
 from __future__ import annotations
@@ -11,30 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys occurring in more than one row, with ``copies``.
-
-    Only the key columns are shuffled, with a map-side partial count.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-    return counts.where(F.col("copies") > 1)
-
-
 def redelivered_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per repeated key: ``copies`` and whether every copy is equal in all columns.
 
-    The full rows of repeated keys are found with a semi join against the
-    repeated keys, then compared with ``count_distinct`` over all other
-    columns (null-safe: a struct of the columns is never null).
+    One aggregate: copies are equal when the smallest equals the largest, nulls
+    counting as values. Texts are compared by their SHA-256 digest, so the
+    shuffle does not carry them.
     """
-    repeats = repeated_keys(df, keys)
-    others = [c for c in df.columns if c not in keys]
-    copies = df.join(repeats.select(*keys), keys, "left_semi")
-    compared = copies.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*others)).alias("variants"),
-    )
-    return compared.select(*keys, F.col("copies").cast("bigint"), (F.col("variants") == 1).alias("identical"))
+    others = [F.sha2(name, 256).alias(name) if kind == "string" else F.col(name) for name, kind in df.dtypes if name not in keys]
+    rows = df.select(*keys, F.struct(*others).alias("rest"))
+    grouped = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("copies"), F.min("rest").alias("low"), F.max("rest").alias("high"))
+    return grouped.where(F.col("copies") > 1).select(*keys, "copies", F.col("low").eqNullSafe(F.col("high")).alias("identical"))
 
 
 def consecutive_runs(df: DataFrame, partition: str, position: str, value: str, min_length: int = 2) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultscope.functions import epoch_micros_ntz
+from faultscope.functions import epoch_micros_ntz, timestamp_from_micros
 
 MICROS = 1_000_000
 
@@ -35,8 +35,8 @@ def gap_episodes(df: DataFrame, key: str, ts: str, gap_seconds: int = 600, bucke
     and does not change the result.
     """
     gap = F.lit(gap_seconds * MICROS)
-    us = epoch_micros_ntz(ts)
-    events = df.select(key, ts, us.alias("us")).withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_seconds * MICROS)))
+    # Both branches below carry the same two columns, so they share the shuffles of ``df``.
+    events = df.select(key, epoch_micros_ntz(ts).alias("us")).withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_seconds * MICROS)))
     in_bucket = Window.partitionBy(key, "bucket").orderBy("us")
     events = events.withColumn("prev_us", F.lag("us").over(in_bucket))
     events = events.withColumn("inner_start", F.col("prev_us").isNotNull() & ((F.col("us") - F.col("prev_us")) > gap))
@@ -63,5 +63,5 @@ def gap_episodes(df: DataFrame, key: str, ts: str, gap_seconds: int = 600, bucke
     local_start = F.max(F.when(starts, F.col("us"))).over(running)
     marked = marked.withColumn("episode", F.coalesce(local_start, F.col("inherited_start")))
     return marked.groupBy(key, "episode").agg(
-        F.min(ts).alias("start_ts"), F.max(ts).alias("end_ts"), F.count(F.lit(1)).cast("bigint").alias("lines")
-    ).drop("episode")
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count(F.lit(1)).cast("bigint").alias("lines")
+    ).select(key, timestamp_from_micros("first_us").alias("start_ts"), timestamp_from_micros("last_us").alias("end_ts"), "lines")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultscope.functions import epoch_micros_ntz
-from faultscope.operators.aggregates import top_equipment_order
+from faultscope.operators.aggregates import with_places
 from faultscope.operators.joins import match, sensor_counts
 from faultscope.plans.common_sql import with_cleaned
 from faultscope.plans.inputs import Inputs
@@ -221,47 +221,22 @@ def hourly_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def equipment_share_of_group(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     """Each failing equipment's share of its group's matched failures and its rank in the group."""
     counts = failures_by_equipment_code_month(spark, data_dir, year, month)
-    group = Window.partitionBy("group_name")
-    ranked = Window.partitionBy("group_name").orderBy(*top_equipment_order())
-    return counts.select(
+    return with_places(counts, "group_name").select(
         "equipment_id", "code", "group_name", "failures",
-        (F.col("failures") * 100.0 / F.sum("failures").over(group)).cast("double").alias("share_pct"),
-        F.row_number().over(ranked).cast("int").alias("rank_in_group"),
+        (F.col("failures") * 100.0 / F.col("all_failures")).cast("double").alias("share_pct"),
+        F.col("place").alias("rank_in_group"),
     )
 
 
 def pareto_equipment(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH, share: float = 80.0) -> DataFrame:
-    """The fewest top equipment whose failures reach ``share`` percent of the month's matched failures.
-
-    Instead of one global running sum over every failing equipment, the
-    running sum is derived from a histogram of failure counts (one row per
-    distinct count, at most sqrt(2 * total) rows): rows with a larger count
-    all come first, so a row's running sum is the histogram's sum above its
-    count plus its rank among rows with the same count. Only count values that
-    can still be inside the cut are ranked.
-    """
-    counts = failures_by_equipment_code_month(spark, data_dir, year, month)
-    hist = counts.groupBy("failures").agg(F.count(F.lit(1)).alias("rows"))
-    above = Window.orderBy(F.col("failures").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    hist = hist.select(
-        "failures",
-        F.coalesce(F.sum(F.col("failures") * F.col("rows")).over(above), F.lit(0)).alias("sum_above"),
-        F.coalesce(F.sum("rows").over(above), F.lit(0)).alias("rows_above"),
-        F.sum(F.col("failures") * F.col("rows")).over(everything).alias("total"),
-    )
-    reachable = hist.where(F.col("sum_above") * 100 < F.lit(share) * F.col("total"))
-    candidates = counts.join(reachable, "failures")
-    tie = Window.partitionBy("failures").orderBy(*top_equipment_order()[1:])
-    ranked = candidates.withColumn("tie_rank", F.row_number().over(tie))
-    running = F.col("sum_above") + F.col("failures") * F.col("tie_rank")
-    before = running - F.col("failures")
-    return ranked.where(before * 100 < F.lit(share) * F.col("total")).select(
-        (F.col("rows_above") + F.col("tie_rank")).cast("int").alias("position"),
+    """The fewest top equipment whose failures reach ``share`` percent of the month's matched failures."""
+    ranked = with_places(failures_by_equipment_code_month(spark, data_dir, year, month))
+    return ranked.where(F.col("failures_before") * 100 < F.lit(share) * F.col("all_failures")).select(
+        F.col("place").alias("position"),
         "equipment_id",
         "code",
         "failures",
-        (running * 100.0 / F.col("total")).cast("double").alias("cum_pct"),
+        ((F.col("failures_before") + F.col("failures")) * 100.0 / F.col("all_failures")).cast("double").alias("cum_pct"),
     )
 
 

@@ -17,15 +17,7 @@ from faultscope.operators.cleaning import clean_failure_log
 from faultscope.operators.joins import month_condition, sensor_equipment
 from faultscope.sources.equipment import scan_equipment_records
 from faultscope.sources.sensors import scan_sensor_sheet
-from faultscope.sources.log import LINE_KEY
-from faultscope.sources.tables import (
-    FAILURE_LOG,
-    needs_spread,
-    read_equipment_rows,
-    read_sensor_rows,
-    read_table,
-    spread_evenly,
-)
+from faultscope.sources.tables import read_equipment_rows, read_failure_log, read_sensor_rows
 
 
 @dataclass
@@ -33,21 +25,10 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
-    @cached_property
-    def _raw_log(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, FAILURE_LOG)
-
-    @cached_property
-    def spread_log(self) -> bool:
-        """Whether the log scan has fewer splits than cores and is spread by a shuffle."""
-        return needs_spread(self._raw_log)
-
     @cached_property
     def log(self) -> DataFrame:
-        """Raw log lines, spread over the cores on the line key when the scan has few splits."""
-        if self.spread_log:
-            return spread_evenly(self._raw_log, *LINE_KEY)
-        return self._raw_log
+        """Raw log lines as delivered."""
+        return read_failure_log(self.spark, self.data_dir)
 
     @cached_property
     def failures(self) -> DataFrame:
@@ -56,20 +37,10 @@ class Inputs:
 
     def failures_with(self, *keep: str, where: Column | None = None) -> DataFrame:
         """Cleaned failures carrying extra parsed-line columns, optionally filtered."""
-        if where is None:
-            return clean_failure_log(self.log, keep=keep)
-        if self.spread_log:
-            # Keep the parse after the spreading shuffle: filtering before
-            # de-duplication would be pushed below it, into the few scan tasks.
-            return clean_failure_log(self.log, keep=keep).where(where)
         return clean_failure_log(self.log, keep=keep, where=where)
 
     def failures_where(self, condition: Column) -> DataFrame:
-        """Cleaned failures satisfying ``condition``.
-
-        On a scan with many splits the filter runs before de-duplication, so
-        only matching lines are shuffled.
-        """
+        """Cleaned failures satisfying ``condition``; only matching lines are shuffled."""
         return self.failures_with(where=condition)
 
     def month_failures(self, year: int, month: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultscope.operators.graph import connected_components, star_edges
+from faultscope.operators.joins import join_per_key
 from faultscope.operators.sessions import gap_episodes
 from faultscope.plans.common_sql import with_cleaned
 from faultscope.plans.inputs import Inputs
@@ -37,12 +38,12 @@ def equipment_sensor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_zscore_outliers(spark: SparkSession, data_dir: str, limit: float = Z_LIMIT) -> DataFrame:
     """Lines whose temperature lies more than ``limit`` population standard deviations from its sensor's mean.
 
-    Per-sensor statistics come from one aggregate and are joined back by
-    sensor id; no per-sensor window holds a hot sensor's lines in one task.
+    Per-sensor statistics come from one aggregate and are joined back with each
+    sensor's lines spread over several tasks.
     """
     lines = Inputs(spark, data_dir).failures_where(F.col("sensor_id").isNotNull() & F.col("temperature").isNotNull())
     stats = lines.groupBy("sensor_id").agg(F.avg("temperature").alias("mean"), F.stddev_pop("temperature").alias("std"))
-    scored = lines.join(stats.where(F.col("std") > 0), "sensor_id").withColumn(
+    scored = join_per_key(lines, stats.where(F.col("std") > 0), "sensor_id").withColumn(
         "z", (F.col("temperature") - F.col("mean")) / F.col("std")
     )
     return scored.where(F.abs("z") > limit).select("log_file", "line_no", "sensor_id", "temperature", "z")

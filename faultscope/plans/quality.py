@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from faultscope.functions import epoch_micros_ntz, is_blank, parse_log_timestamp, split_fields, strip_final_cr
 from faultscope.functions import field as nth_field
-from faultscope.operators.joins import sensor_counts
+from faultscope.operators.cleaning import CLEAN_COLUMNS, parse_lines
+from faultscope.operators.joins import join_per_key, sensor_counts
 from faultscope.operators.quality import consecutive_runs, reasons, redelivered_rows
 from faultscope.plans.common_sql import with_cleaned
 from faultscope.plans.inputs import Inputs
@@ -98,11 +99,12 @@ def join_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivered file: lines, blank lines, lines with a bad time, time range, arrival."""
-    log = _by_file(spark, data_dir)
+    log = read_table(spark, data_dir, FAILURE_LOG)
     line = strip_final_cr("raw_line")
     blank = is_blank(line)
     ts = F.when(~blank, parse_log_timestamp(nth_field(split_fields(line), 1)))
-    lines = distinct_lines(log.select(*LINE_KEY, "received_at", blank.alias("blank"), ts.alias("log_ts")), "received_at", "blank", "log_ts")
+    typed = log.select(*LINE_KEY, "received_at", blank.alias("blank"), ts.alias("log_ts")).repartition("log_file")
+    lines = distinct_lines(typed, "received_at", "blank", "log_ts")
     return lines.groupBy("log_file").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_if("blank").cast("bigint").alias("blank_lines"),
@@ -148,10 +150,13 @@ QUARANTINE_COLUMNS = ["log_file", "line_no", "raw_line", "reasons"]
 
 
 def quarantine_reasons(inp: Inputs) -> DataFrame:
-    """Every distinct non-blank line with the list of checks it fails (possibly empty)."""
-    lines = inp.failures_with("raw_line", "field_count")
+    """Every distinct non-blank line with the list of checks it fails (possibly empty).
+
+    Only failing lines keep their ``raw_line``; it is null for the others, so
+    the text of good lines is not carried through de-duplication.
+    """
     assigned = inp.sensors.select("sensor_id").where(F.col("sensor_id").isNotNull()).distinct()
-    flagged = lines.join(assigned.withColumn("assigned", F.lit(True)), "sensor_id", "left")
+    flagged = join_per_key(parse_lines(inp.log), assigned.withColumn("assigned", F.lit(True)), "sensor_id", "left")
     checks = reasons(
         ("bad_time", F.col("log_ts").isNull()),
         ("no_sensor", F.col("sensor_id").isNull()),
@@ -159,7 +164,8 @@ def quarantine_reasons(inp: Inputs) -> DataFrame:
         ("bad_reading", F.col("temperature").isNull() | F.col("vibration").isNull()),
         ("unknown_sensor", F.col("sensor_id").isNotNull() & F.col("assigned").isNull()),
     )
-    return flagged.withColumn("reasons", checks)
+    checked = flagged.withColumn("reasons", checks).withColumn("raw_line", F.when(F.size("reasons") > 0, F.col("raw_line")))
+    return distinct_lines(checked, *CLEAN_COLUMNS, "raw_line", "reasons")
 
 
 def quarantine_bad_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
