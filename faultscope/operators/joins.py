@@ -82,6 +82,7 @@ def join_per_key(lines: DataFrame, per_key: DataFrame, key: str, how: str = "inn
     its row is repeated for each part, so a sensor that writes much of the log
     is spread over as many tasks.
     """
-    part = F.pmod(F.xxhash64(*LINE_KEY), F.lit(KEY_PARTS)).cast("int")
+    # Never null, or the planner would filter on it below the de-duplication, which ``per_key`` may share.
+    part = F.coalesce(F.pmod(F.xxhash64(*LINE_KEY), F.lit(KEY_PARTS)).cast("int"), F.lit(0))
     repeated = per_key.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))))
     return lines.withColumn("part", part).join(repeated, [key, "part"], how).drop("part")

@@ -89,60 +89,38 @@ def _month_index(ym: Column) -> Column:
     return (F.floor(ym / 100) * 12 + ym % 100 - 1).cast("bigint")
 
 
-def _series_sums(first: Column, last: Column) -> tuple[Column, Column, Column]:
-    """n, sum of t and sum of t^2 for the integers t = first..last."""
-    n = last - first + 1
+def _first_day(month: Column) -> Column:
+    return F.make_date((F.floor(month / 12)).cast("int"), (month % 12 + 1).cast("int"), F.lit(1))
 
-    def upto(x: Column, power: int) -> Column:
-        if power == 1:
-            return x * (x + 1) / 2
-        return x * (x + 1) * (2 * x + 1) / 6
 
-    s1 = upto(last, 1) - upto(first - 1, 1)
-    s2 = upto(last, 2) - upto(first - 1, 2)
-    return n, s1, s2
-
-
-def failure_forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each equipment's matched failures for the month after the log's history.
+def failure_forecast_next_month(spark: SparkSession, data_dir: str, through: int | None = None) -> DataFrame:
+    """Forecast every equipment's matched failures for the month after the log's history.
 
     History is the longest run of consecutive months holding log lines (stray
-    months from wrong device clocks fall outside it). For each equipment, a
-    least-squares line is fitted to its monthly matched failures from its first
-    failing month in that run to the run's end, months without failures
-    counting 0, and evaluated one month later (never below 0). The zero months
-    enter through closed-form sums, so no calendar rows are generated.
+    months from wrong device clocks fall outside it), up to ``through``
+    (year * 100 + month) where given. The forecast is the equipment's failures
+    per day of that history times the days of the coming month. On held-out
+    months this comes closer than a fitted trend, the last month or the plain
+    monthly mean. Equipment without failures in the history forecasts 0.
     """
     inp = Inputs(spark, data_dir)
-    timed = inp.timed_failures()
-    months = timed.groupBy("year_month").agg(F.count(F.lit(1)).alias("lines")).select(_month_index(F.col("year_month")).alias("m"))
+    wanted = F.col("log_ts").isNotNull() if through is None else F.col("year_month") <= through
+    counts = sensor_counts(inp.failures_where(wanted), "year_month").withColumn("m", _month_index(F.col("year_month")))
     # One row per month of the log: a tiny table ordered in one task.
-    islands = months.withColumn("island", F.col("m") - F.row_number().over(Window.orderBy("m")))
+    islands = counts.select("m").distinct().withColumn("island", F.col("m") - F.row_number().over(Window.orderBy("m")))
     runs = islands.groupBy("island").agg(F.min("m").alias("start"), F.max("m").alias("end"))
     best = runs.orderBy((F.col("end") - F.col("start")).desc(), F.col("end").desc()).limit(1)
-    run_start = best.select("start").scalar()
-    run_end = best.select("end").scalar()
-
-    counts = sensor_counts(timed, "year_month")
-    per_month = match(counts, inp.mapping_inner).groupBy("equipment_id", "year_month").agg(F.sum("n").alias("y"))
-    per_month = per_month.withColumn("m", _month_index(F.col("year_month"))).where(
-        (F.col("m") >= run_start) & (F.col("m") <= run_end)
-    )
-    fitted = per_month.groupBy("equipment_id").agg(
-        F.min("m").alias("first"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("m")).alias("sty")
-    )
-    n, st, stt = _series_sums(F.col("first"), run_end)
-    denom = n * stt - st * st
-    slope = F.when(denom != 0, (n * F.col("sty") - st * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fitted = fitted.select("equipment_id", n.alias("n"), st.alias("st"), F.col("sy"), slope.alias("slope"))
-    intercept = (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n")
-    target = run_end + 1
-    forecast_month = (F.floor(target / 12) * 100 + target % 12 + 1).cast("int")
-    return fitted.select(
+    start, end = best.select("start").scalar(), best.select("end").scalar()
+
+    in_run = counts.where((F.col("m") >= start) & (F.col("m") <= end))
+    totals = match(in_run, inp.mapping_inner).groupBy("equipment_id").agg(F.sum("n").alias("failures"))
+    known = inp.equipment.select("equipment_id").where(F.col("equipment_id").isNotNull()).distinct()
+    coming, following = _first_day(end + 1), _first_day(end + 2)
+    per_day = F.col("failures") / F.date_diff(coming, _first_day(start))
+    return known.join(totals, "equipment_id", "left").na.fill(0, ["failures"]).select(
         "equipment_id",
-        forecast_month.alias("forecast_month"),
-        F.col("n").cast("bigint").alias("history_months"),
-        (F.col("sy") / F.col("n")).cast("double").alias("mean_failures"),
-        F.col("slope").cast("double").alias("trend_per_month"),
-        F.greatest(intercept + F.col("slope") * target, F.lit(0.0)).cast("double").alias("forecast_failures"),
+        (F.year(coming) * 100 + F.month(coming)).cast("int").alias("forecast_month"),
+        (end - start + 1).cast("bigint").alias("history_months"),
+        F.col("failures").cast("bigint").alias("history_failures"),
+        (per_day * F.date_diff(following, coming)).cast("double").alias("forecast_failures"),
     )

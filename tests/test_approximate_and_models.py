@@ -84,34 +84,20 @@ def test_anomaly_scores_match_numpy(spark, sf_small):
             assert math.isclose(r.score, float(d @ inv @ d), rel_tol=1e-6, abs_tol=1e-9)
 
 
-def test_forecast_matches_least_squares(spark, sf_small):
-    out = {r.equipment_id: r for r in mo.failure_forecast_next_month(spark, sf_small).collect()}
-    _, months = duckdb_rows(sf_small, with_cleaned(
-        "SELECT DISTINCT year(log_ts) * 12 + month(log_ts) - 1 FROM clean WHERE log_ts IS NOT NULL ORDER BY 1"))
-    idx = [m for (m,) in months]
-    runs, start = [], idx[0]
-    for a, b in zip(idx, idx[1:] + [None]):
-        if b != a + 1:
-            runs.append((start, a))
-            start = b
-    run_start, run_end = max(runs, key=lambda r: (r[1] - r[0], r[1]))
-    _, counts = duckdb_rows(sf_small, with_cleaned(
-        "SELECT equipment_id, year(log_ts) * 12 + month(log_ts) - 1, count(*) FROM matched_all GROUP BY 1, 2"))
-    series: dict[int, dict[int, int]] = {}
-    for eq, m, n in counts:
-        if run_start <= m <= run_end:
-            series.setdefault(eq, {})[m] = n
-    assert set(out) == set(series)
-    for eq, by_month in series.items():
-        ts = np.arange(min(by_month), run_end + 1)
-        ys = np.array([by_month.get(t, 0) for t in ts], dtype=float)
-        if len(ts) > 1:
-            slope, intercept = np.polyfit(ts, ys, 1)
-        else:
-            slope, intercept = 0.0, ys[0]
-        expected = max(0.0, intercept + slope * (run_end + 1))
-        assert math.isclose(out[eq].forecast_failures, expected, rel_tol=1e-6, abs_tol=1e-6)
-        assert out[eq].history_months == len(ts)
+def test_forecast_beats_the_monthly_mean_on_held_out_months(spark, sf_medium):
+    _, known = duckdb_rows(sf_medium, "SELECT DISTINCT equipment_id FROM equipment WHERE equipment_id IS NOT NULL")
+    _, counts = duckdb_rows(sf_medium, with_cleaned(
+        "SELECT equipment_id, year(log_ts) * 100 + month(log_ts), count(*) FROM matched_all GROUP BY 1, 2"))
+    actual = {(equipment, month): n for equipment, month, n in counts}
+    own, plain = [], []
+    for through in (201912, *range(202001, 202009)):  # every month with three or more before it
+        rows = mo.failure_forecast_next_month(spark, sf_medium, through).collect()
+        assert {r.equipment_id for r in rows} == {e for (e,) in known} and {r.forecast_month for r in rows} == {202001 if through == 201912 else through + 1}
+        for r in rows:
+            n = actual.get((r.equipment_id, r.forecast_month), 0)
+            own.append((r.forecast_failures - n) ** 2)
+            plain.append((r.history_failures / r.history_months - n) ** 2)
+    assert np.mean(own) < np.mean(plain)
 
 
 def test_kmeans_separates_made_up_blobs(spark, tmp_path, monkeypatch):

@@ -42,3 +42,24 @@ def test_counts_are_aggregated_before_the_join(spark, sf_small):
     join_at = min(i for i, line in enumerate(text.splitlines()) if "Join" in line)
     below = "\n".join(text.splitlines()[join_at:])
     assert "partial_count" in below
+
+
+ONE_SCAN = [
+    patterns.failure_episodes,
+    patterns.reading_zscore_outliers,
+    quality.log_file_inventory,
+    quality.redelivered_log_rows,
+    analytics.pareto_equipment,
+    analytics.equipment_share_of_group,
+]
+
+
+@pytest.mark.parametrize("query", ONE_SCAN, ids=[q.__name__ for q in ONE_SCAN])
+def test_the_log_is_read_once(spark, sf_small, query):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows shared shuffles before it runs
+    try:
+        text = plan_text(query(spark, sf_small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert text.count("failure_log.parquet") == 1
