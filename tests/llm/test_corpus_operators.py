@@ -165,6 +165,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.drop_toxic(docs, docs.select("doc_id", "toxic").limit(0)).count() == 400
 
 
+def test_toxicity_is_learned_within_each_language(spark):
+    # Texts made up for this test: the small language shows its telling stem in ever new forms.
+    pick = random.Random(6)
+    endings = ["".join(pick.choices("abcdefg", k=4)) for _ in range(300)]
+    rows = []
+    for i in range(800):
+        lang, toxic = "ab" if i % 4 == 0 else "en", i % 5 == 0
+        telling = [f"gromul{pick.choice(endings)}" for _ in range(3)] if lang == "ab" else ["idiot", "trash"]
+        rows.append((i, " ".join(pick.choices([lang[0] + e for e in endings], k=40) + telling * toxic), lang, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    chain = toxicity.learn_toxicity(docs.drop("toxic"), docs.where("doc_id < 600").select("doc_id", "toxic"))
+    guess = chain.predict(chain.features([r[1] for r in rows[600:]]))[:, -1] >= 0.5
+    for lang in ("ab", "en"):
+        own = [(g, r[3]) for g, r in zip(guess, rows[600:]) if r[2] == lang]
+        assert sum(g for g, y in own if y) >= 0.9 * sum(y for _, y in own)
+        assert sum(g for g, y in own if not y) <= 0.02 * len(own)
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     # A chat's calls made up for this test: b uses a, c and d wait for each other.
     use = '{"x": {"$result": "%s"}}'
