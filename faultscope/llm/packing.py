@@ -49,7 +49,7 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
-        latin = (chr(c) for c in range(33, 256) if not chr(c).isspace())
+        latin = (chr(c) for c in range(256) if not chr(c).isspace())
         self.letters = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in latin}
 
     def __missing__(self, word: str) -> bytes:

@@ -134,6 +134,14 @@ def test_packing_holds_every_token_once(docs, empty, texts):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_word_encoder_knows_control_characters():
+    # Texts with control characters made up for this test.
+    path = tokenizer_path("word_bpe_49k.json")
+    tokenizer, encoder = packing.Tokenizer.from_file(path), packing.WordEncoder(path)
+    for text in [*(f"a{chr(c)}b {chr(c)} é{chr(c)}" for c in range(256)), "\x1b[31mred\x1b[0m text", "nul\0\0 end"]:
+        assert encoder.encode(text) == packing._as_bytes(tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
+
+
 def test_length_histogram_answers_every_limit(docs, texts):
     path = tokenizer_path("byte_bpe_50k.tiktoken")
     lengths = [len(token_counts.encoding(path).encode_ordinary(t or "")) for t in texts]
