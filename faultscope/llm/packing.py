@@ -1,11 +1,11 @@
 """Best-fit packing of tokenised documents into training sequences of bounded length.
 
 Every document is encoded and closed with an end token. Only documents longer
-than a sequence are cut. Packing is hierarchical: each partition fills bins
-best-fit and emits those that are nearly full; the underfull bins travel on as
-single items to fewer partitions, where they are packed best-fit again, until
-one partition holds the few that remain. A bin carries the list of its members,
-which is bounded by the sequence length.
+than a sequence are cut. Best-fit packing depends on the lengths alone, and there
+are no more lengths than a sequence has tokens. So Spark counts the pieces of each
+length, the counts are packed as a whole, and each piece finds its place by its
+length and its number among the pieces of that length. No task ever holds the
+sequences, however many there are.
 
 Null texts count as empty and hold the end token only. Repeated rows are packed
 each time, other columns are ignored, and an empty table gives no sequences.
@@ -14,21 +14,22 @@ each time, other columns are ignored, and an empty table gives no sequences.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from faultscope.llm.shared import map_rows, read_table, stored, tokenizer_path
 
-MEMBER = "doc_id long, piece int, start long, length long, ids_crc32 long, offset long"
-BIN = f"length long, members array<struct<{MEMBER.replace(' ', ':').replace(',:', ',')}>>"
-MERGE_FACTOR = 8
+PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+BLOCK = 256  # pieces of one length and task that are numbered together
 MAX_CACHED_WORDS = 1_000_000
 
 
@@ -78,90 +79,91 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, limit: int, end_id: int) -> DataFrame:
-    """One row per piece of at most ``limit`` tokens, with the CRC-32 of its ids; offset is 0."""
+    """One row per piece of at most ``limit`` tokens, with the CRC-32 of its ids.
+
+    ``nth`` numbers the pieces of one length within the task ``part``.
+    """
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(tokenizer_file)
+        encoder, part_id, seen = word_encoder(tokenizer_file), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encoder.encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * limit)):
                     part = ids[at : at + 4 * limit]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), 0))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "offset"])
+                    length = len(part) // 4
+                    rows.append((doc_id, piece, at // 4, length, zlib.crc32(part), part_id, seen[length]))
+                    seen[length] += 1
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"])
 
-    return map_rows(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")), run, MEMBER)
+    return map_rows(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")), run, f"{PIECE}, part int, nth long")
 
 
-def best_fit(lengths: list[int], limit: int) -> list[list[int]]:
-    """Bins as lists of positions in ``lengths``: longest first, each into the fullest bin that still takes it."""
-    bins: list[list[int]] = []
-    room: list[tuple[int, int]] = []  # space left and bin, sorted
-    for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
-        at = bisect_left(room, (lengths[i], -1))
-        if at == len(room):
-            bins.append([])
-            left, chosen = limit, len(bins) - 1
-        else:
-            left, chosen = room.pop(at)
-        bins[chosen].append(i)
-        if left > lengths[i]:
-            insort(room, (left - lengths[i], chosen))
-    return bins
-
+def best_fit(counts: dict[int, int], limit: int, slack: int = 0) -> list[tuple[int, int, int, int, int]]:
+    """Where the pieces of each length go: longest first, each into the fullest sequence that still takes it.
 
-def pack_round(bins: DataFrame, limit: int, slack: int) -> DataFrame:
-    """Pack the bins of each partition as items; underfull ones are packed again with the partition's next rows."""
-
-    def join(rows: list[tuple[int, list]]) -> tuple[int, list]:
-        members, offset = [], 0
-        for length, own in rows:
-            members += [{**m, "offset": m["offset"] + offset} for m in own] if offset else own
-            offset += length
-        return offset, members
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_bins: list[tuple[int, list]] = []
-        for batch in batches:
-            items = open_bins + [(length, [dict(m.asDict() if hasattr(m, "asDict") else m) for m in members]) for length, members in zip(batch["length"], batch["members"])]
-            packed = [join([items[i] for i in own]) for own in best_fit([length for length, _ in items], limit)]
-            open_bins = [b for b in packed if b[0] < limit - slack]
-            yield pd.DataFrame([b for b in packed if b[0] >= limit - slack], columns=["length", "members"])
-        yield pd.DataFrame(open_bins, columns=["length", "members"])
-
-    return map_rows(bins, run, BIN)
+    Every (length, first, sequence, each, offset) says that the pieces of this
+    length from number ``first`` on fill consecutive sequences from ``sequence``
+    on, ``each`` of them in one, from ``offset`` on.
+    """
+    runs, n_sequences = [], 0
+    room: dict[int, list[tuple[int, int]]] = {}  # space left: first sequence and number of sequences
+    for length in sorted(counts, reverse=True):
+        first, total = 0, counts[length]
+        for space in [*sorted(r for r in room if r >= length), limit]:
+            each = space // length
+            if space == limit:
+                needed = -(-(total - first) // each)
+                groups, n_sequences = [(n_sequences, needed)], n_sequences + needed
+            else:
+                groups = room.pop(space)
+            for sequence, n in groups:
+                filled = min(n, (total - first) // each)
+                last = total - first - filled * each if filled < n else 0
+                for at, width, take in ((sequence, filled, each), (sequence + filled, 1, last)):
+                    if width and take:
+                        runs.append((length, first, at, take, limit - space))
+                        first += width * take
+                        if (left := space - take * length) > slack:
+                            room.setdefault(left, []).append((at, width))
+                used = filled + (last > 0)
+                if used < n:
+                    room.setdefault(space, []).append((sequence + used, n - used))
+            if first == total:
+                break
+    return runs
+
+
+def numbered(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``number``, which counts those of one length from 0 on."""
+    before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = pieces.groupBy("length", "part").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(before, F.lit(0)))
+    # Blocks keep a length that most pieces have from landing in one task.
+    blocks = starts.select("length", "part", "before", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / BLOCK))).alias("block"))
+    return pieces.withColumn("block", F.floor(F.col("nth") / BLOCK)).join(blocks, ["length", "part", "block"]).withColumn("number", F.col("before") + F.col("nth"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, limit: int = 4096, end_id: int = 1, slack: int = 16) -> DataFrame:
     """One row per piece of a document: which tokens it has and its place in a sequence.
 
-    A sequence with at most ``slack`` free tokens counts as nearly full and is
-    not packed again.
+    A sequence with at most ``slack`` free tokens counts as full.
     """
     pieces = stored(token_pieces(docs, tokenizer_file, limit, end_id), "token-pieces")
-    names = [c.split()[0] for c in MEMBER.split(", ")]
-    whole = pieces.select("length", F.array(F.struct(*names)).alias("members"))
-    done = [whole.where(F.col("length") >= limit - slack)]
-    rest = whole.where(F.col("length") < limit - slack)
-    partitions = rest.rdd.getNumPartitions()
-    while True:
-        bins = stored(pack_round(rest, limit, slack), "packed-bins")
-        if partitions == 1:
-            done.append(bins)
-            break
-        done.append(bins.where(F.col("length") >= limit - slack))
-        partitions = -(-partitions // MERGE_FACTOR)
-        first = F.col("members")[0]
-        rest = bins.where(F.col("length") < limit - slack).repartition(partitions, first["doc_id"], first["piece"])
-    sequences = done[0]
-    for more in done[1:]:
-        sequences = sequences.unionByName(more)
-    numbered = sequences.withColumn("sequence_id", F.monotonically_increasing_id())
-    return numbered.select("sequence_id", F.explode("members").alias("m")).select(
-        "m.doc_id", "m.piece", "m.start", "m.length", "m.ids_crc32", "sequence_id", "m.offset"
-    )
+    counts = {row["length"]: row["n"] for row in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}  # at most ``limit`` rows
+    lengths, firsts, sequences, each, offsets = np.array(sorted(best_fit(counts, limit, slack)), dtype=np.int64).reshape(-1, 5).T
+    keys = (lengths << 40) + firsts
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            length, number = batch["length"].to_numpy(), batch.pop("number").to_numpy()
+            run = np.searchsorted(keys, (length << 40) + number, side="right") - 1
+            past = number - firsts[run]
+            yield batch.assign(sequence_id=sequences[run] + past // each[run], offset=offsets[run] + past % each[run] * length)
+
+    names = [c.split()[0] for c in PIECE.split(", ")]
+    return map_rows(numbered(pieces).select(*names, "number"), place, f"{PIECE}, sequence_id long, offset long")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,6 +134,22 @@ def test_packing_holds_every_token_once(docs, empty, texts):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_best_fit_on_counts_is_best_fit_on_pieces():
+    pick = random.Random(7)
+    for _ in range(50):
+        lengths = sorted(pick.choices(range(1, 65), k=pick.randint(1, 300)), reverse=True)
+        rooms: list[int] = []
+        for n in lengths:
+            space = min((r for r in rooms if r >= n), default=None)
+            if space is not None:
+                rooms.remove(space)
+            rooms.append((64 if space is None else space) - n)
+        runs = packing.best_fit({n: lengths.count(n) for n in lengths}, 64)
+        assert 1 + max(sequence for _, _, sequence, _, _ in runs) <= len(rooms)
+    # Millions of sequences that take no second piece are one run.
+    assert packing.best_fit({2500: 50_000_000}, 4096) == [(2500, 0, 0, 1, 0)]
+
+
 def test_word_encoder_knows_control_characters():
     # Texts with control characters made up for this test.
     path = tokenizer_path("word_bpe_49k.json")
