@@ -7,7 +7,8 @@ strings, and endpoints (URLs and addresses). A weak part alone is no finding.
 An interval join links the parts of a document that lie within ``reach``
 characters, and a weak part is reported only when complementary parts are
 there: a secret for an identifier or an endpoint, and for a weak secret an
-identifier or an endpoint. Parts are joined by stretches of text, so a document
+identifier or an endpoint. Parts may overlap, as a secret inside a URL does, but
+a name that looks random is not its own secret. Parts are joined by stretches of text, so a document
 with very many parts is no more than many small groups.
 
 Spans are (kind, start, end) in code points, end exclusive. Null texts count as
@@ -59,7 +60,7 @@ def _looks_random(token: str) -> bool:
 
 
 def weak_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """(start, rank, end) of possible credential parts that no certain span touches."""
+    """(start, rank, end) of possible credential parts that no certain span touches; those of one role do not overlap."""
     found = [(m.start(), 4, m.end()) for m in RANDOM.finditer(text) if _looks_random(m[0])]
     if ":" in text or "=" in text:
         found += [(m.start(), 3, m.end()) for m in IDENTIFIER.finditer(text)]
@@ -74,12 +75,12 @@ def weak_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int
         else:
             starts.append(start)
             ends.append(stop)
-    kept, after = [], 0
+    kept, after = [], dict.fromkeys(ROLES.values(), 0)
     for span in sorted(found):
-        at = bisect_right(ends, span[0])
-        if span[0] >= after and (at == len(ends) or starts[at] >= span[2]):
+        at, role = bisect_right(ends, span[0]), ROLES[KINDS[span[1]]]
+        if span[0] >= after[role] and (at == len(ends) or starts[at] >= span[2]):
             kept.append(span)
-            after = span[2]
+            after[role] = span[2]
     return kept
 
 
@@ -115,7 +116,9 @@ def complemented(parts: DataFrame, reach: int) -> DataFrame:
     others = listed.select("row", F.col("start").alias("other_start"), F.col("end").alias("other_end"), F.col("role").alias("other_role"), stretches(reach).alias("stretch"))
     near = (F.col("other_start") <= F.col("end") + reach) & (F.col("other_end") >= F.col("start") - reach)
     complement = (F.col("role") == "secret") != (F.col("other_role") == "secret")
-    return weak.join(others, ["row", "stretch"]).where(near & complement).select("row", "start", "rank", "end").distinct()
+    apart = (F.col("other_start") >= F.col("end")) | (F.col("other_end") <= F.col("start"))
+    distinct = apart | (F.col("role") == "endpoint") | (F.col("other_role") == "endpoint")
+    return weak.join(others, ["row", "stretch"]).where(near & complement & distinct).select("row", "start", "rank", "end").distinct()
 
 
 def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:

@@ -175,6 +175,16 @@ def test_weak_parts_need_a_complement(spark):
     assert {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}[1] == "[secret] [secret]"
 
 
+def test_secrets_inside_urls_are_found(spark):
+    # Credentials made up for this test.
+    hook = "https://hooks.example/T0/Ab3dEf6hIj9kLmN2pQr5"
+    texts = [f"user: maria {hook} end", f"see {hook}", "user: Ab3dEf6hIj9kLmN2pQr5", "see https://www.example/about"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kinds = {r.doc_id: [secret_scan.KINDS[s["rank"]] for s in r.found] for r in secret_scan.scan_secrets(docs).collect()}
+    assert kinds == {0: ["identifier", "endpoint", "random"], 1: ["endpoint", "random"], 2: [], 3: []}
+    assert {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()} == {0: "[secret] [secret] end", 1: "see [secret]", 2: texts[2], 3: texts[3]}
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(5)
     words = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(9) for j in range(9)]
