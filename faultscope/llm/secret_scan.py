@@ -142,7 +142,7 @@ def masked(text: str, spans: list[tuple[int, int]], mask: str) -> str:
 def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every found span replaced by ``mask``; other rows and columns stay as they are.
 
-    Expects every non-null ``doc_id`` once. ``n_chars``, where there is one,
+    Each row is masked from its own spans, also when its id is null or repeated. ``n_chars``, where there is one,
     follows the new text.
     """
     share_library(docs.sparkSession)
@@ -151,9 +151,10 @@ def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "[secret]") ->
     def replace(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([text if spans is None else masked(text, [(s["start"], s["end"]) for s in spans], mask) for text, spans in zip(texts, found)], dtype=object)
 
-    spans = scan_secrets(docs, reach).where(F.size("found") > 0).select(F.col("doc_id").alias("_id"), F.col("found").alias("_found"))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    spans = scan_secrets(rows.select(F.col("_row").alias("doc_id"), "text"), reach).where(F.size("found") > 0).select(F.col("doc_id").alias("_id"), F.col("found").alias("_found"))
     text = replace("text", "_found")
-    out = docs.join(spans, docs["doc_id"] == spans["_id"], "left").withColumn("text", text)
+    out = rows.join(spans, rows["_row"] == spans["_id"], "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_found").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
     return out.select(*docs.columns)

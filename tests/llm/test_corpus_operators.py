@@ -185,6 +185,12 @@ def test_secrets_inside_urls_are_found(spark):
     assert {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()} == {0: "[secret] [secret] end", 1: "see [secret]", 2: texts[2], 3: texts[3]}
 
 
+def test_rows_with_null_or_repeated_ids_are_masked(spark):
+    # Credentials made up for this test.
+    docs = spark.createDataFrame([(None, "password=abcdefgh1"), (1, "token=abcdefgh2"), (1, "token=abcdefgh2"), (1, "plain")], "doc_id long, text string")
+    assert sorted(r.text for r in secret_scan.redact_secrets(docs).collect()) == ["[secret]"] * 3 + ["plain"]
+
+
 def test_toxicity_on_held_out_texts(spark):
     pick = random.Random(5)
     words = [f"w{chr(97 + i)}{chr(97 + j)}" for i in range(9) for j in range(9)]
