@@ -49,3 +49,29 @@ def reasons(*checks: tuple[str, Column]) -> Column:
     """An array of the names whose condition holds, in the given order."""
     flagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
     return F.filter(flagged, lambda x: x.isNotNull())
+
+
+def split_agreeing(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of keys whose rows all agree, each once, and all rows of the other keys.
+
+    Null agrees with null, and text compares exactly.
+    """
+    distinct = rows.distinct()
+    agreeing = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("versions")).where("versions = 1").select(F.col(key).alias("agreed"))
+    same = F.col(key).eqNullSafe(F.col("agreed"))
+    return distinct.join(agreeing, same, "left_semi"), rows.join(agreeing, same, "left_anti")
+
+
+def missing_days(days: DataFrame, key: str, day: str) -> DataFrame:
+    """Unbroken runs of days without a row between a key's first and last: first_missing, last_missing, missing_days.
+
+    ``days`` is reduced to one row per key and calendar day, which bounds what one task orders.
+    """
+    following = F.lead(day).over(Window.partitionBy(key).orderBy(day))
+    gaps = days.select(key, day).distinct().withColumn("following", following).where(F.date_diff("following", day) > 1)
+    return gaps.select(
+        key,
+        F.date_add(day, 1).alias("first_missing"),
+        F.date_sub("following", 1).alias("last_missing"),
+        (F.date_diff("following", day) - 1).cast("bigint").alias("missing_days"),
+    )

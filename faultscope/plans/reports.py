@@ -17,9 +17,10 @@ Three questions are asked of a month:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faultscope.functions import year_month
 from faultscope.operators.aggregates import (
     equipment_code_counts,
     equipment_id_counts,
@@ -27,6 +28,7 @@ from faultscope.operators.aggregates import (
     order_groups,
     top_k_equipment,
 )
+from faultscope.operators.ingest import received_day
 from faultscope.operators.joins import ENRICHED_COLUMNS, enrich, filter_month, match, sensor_counts
 from faultscope.plans.common_sql import with_cleaned
 from faultscope.plans.inputs import Inputs
@@ -128,6 +130,29 @@ def monthly_totals_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def month_report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's total and matched failures as they read after every later month of deliveries.
+
+    One pass counts lines per sensor, failure month and delivery month; running
+    totals over the delivery months then give every restatement.
+    """
+    inp = Inputs(spark, data_dir)
+    lines = inp.failures_with("received_at", where=F.col("year_month").isNotNull())
+    counts = sensor_counts(lines.withColumn("received_month", year_month(received_day())), "year_month", "received_month")
+    joined = counts.join(inp.mapping_left, "sensor_id", "left")
+    matched = F.sum(F.when(F.col("equipment_id").isNotNull(), F.col("n")))
+    monthly = joined.groupBy("year_month", "received_month").agg(F.sum("n").alias("total"), F.coalesce(matched, F.lit(0)).alias("matched"))
+    month = Window.partitionBy("year_month").orderBy("received_month")
+    so_far = monthly.select(
+        "year_month",
+        "received_month",
+        F.sum("total").over(month).alias("total_failures"),
+        F.sum("matched").over(month).alias("matched_failures"),
+        F.sum("total").over(Window.partitionBy("year_month")).alias("final"),
+    )
+    return so_far.withColumn("complete_pct", 100 * F.col("total_failures") / F.col("final")).drop("final")
+
+
 def top_equipment_each_month(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For every month with matched failures, its ``k`` top equipment."""
     inp = Inputs(spark, data_dir)
@@ -246,3 +271,20 @@ SELECT year_month, group_name, equipment_count, total_failures, avg_failures,
        CAST(row_number() OVER (PARTITION BY year_month ORDER BY total_failures, group_name ASC NULLS LAST) AS INTEGER) AS position
 FROM month_groups
 """)
+
+MONTH_REPORT_RESTATEMENTS_SQL = with_cleaned("""
+, received AS (
+    SELECT c.year_month, m.equipment_id, c.received_at::TIMESTAMPTZ AT TIME ZONE 'UTC' AS received
+    FROM clean c LEFT JOIN mapping_left m ON m.sensor_id = c.sensor_id
+    WHERE c.log_ts IS NOT NULL
+),
+monthly AS (
+    SELECT year_month, CAST(year(received) * 100 + month(received) AS INTEGER) AS received_month,
+           count(*) AS total, count(equipment_id) AS matched
+    FROM received GROUP BY ALL
+)
+SELECT a.year_month, a.received_month, CAST(sum(b.total) AS BIGINT) AS total_failures, CAST(sum(b.matched) AS BIGINT) AS matched_failures,
+       CAST(100 * sum(b.total) / (SELECT sum(c.total) FROM monthly c WHERE c.year_month = a.year_month) AS DOUBLE) AS complete_pct
+FROM monthly a JOIN monthly b ON b.year_month = a.year_month AND b.received_month <= a.received_month
+GROUP BY a.year_month, a.received_month
+""")

@@ -111,6 +111,17 @@ def table_exists(spark: SparkSession, location: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
+class TableExistsError(ValueError):
+    """A table to be created is there already."""
+
+
+def require_absent(spark: SparkSession, location: str, names: list[str]) -> None:
+    """Fail when any of the tables exists, so that a job writes all of them or none."""
+    existing = [name for name in names if table_exists(spark, location, name)]
+    if existing:
+        raise TableExistsError(f"tables exist already under {location}: {existing}")
+
+
 def _ddl_type(data_type: T.DataType) -> str:
     return data_type.simpleString()
 
