@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultscope.session import new_work_dir
 
@@ -45,3 +46,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     if not folder:
         raise ValueError("pass the tokenizer folder or set TOKENIZER_DIR")
     return os.path.join(folder, name)
+
+
+def join_dealt(many: DataFrame, one: DataFrame, key: str, how: str = "inner", frequent: int = 5000, parts: int = 64) -> DataFrame:
+    """``many`` joined to ``one``, which has at most one row per ``key``, with frequent keys dealt over several tasks.
+
+    A key with more than ``frequent`` rows is split into ``parts``, and its row of
+    ``one`` is repeated for each. There are at most rows / ``frequent`` such keys,
+    which is what is broadcast.
+    """
+    hot = F.broadcast(many.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > frequent).select(key, F.lit(True).alias("hot")))
+    others = [c for c in many.columns if c != key]
+    part = F.when(F.col("hot"), F.pmod(F.xxhash64(*others), F.lit(parts)).cast("int")).otherwise(F.lit(0))
+    dealt = many.join(hot, key, "left").withColumn("part", part).drop("hot")
+    copies = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    repeated = one.join(hot, key, "left").withColumn("part", F.explode(copies)).drop("hot")
+    return dealt.join(repeated, [key, "part"], how).drop("part")
