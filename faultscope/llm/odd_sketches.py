@@ -9,13 +9,17 @@ similarity of ``threshold`` or more, and linked documents form a group.
   other in all bands with a chance of 3 in 10 million.
 * The samples are also folded into an odd sketch: each flips one bit of a bitmap.
   The number of bits in which two sketches differ estimates a high similarity
-  closely, so most false candidates go without a look at their sets.
+  closely, so most false candidates go without a look at their sets. A second
+  bitmap is flipped by the shingles themselves. It differs in no more bits than
+  the sets differ in shingles, which is exact enough to sort out short texts.
 * What is left is confirmed on the full sets.
 
-Within a band's bucket, all sets are first compared with its most typical one,
-the one that shares most buckets with others. This joins a large group of near
-copies without forming its pairs. Afterwards only sets that are still in
-different groups are compared with each other, and no candidate is left out.
+A large group of near copies is joined without forming its pairs. In each round,
+all sets of a bucket are compared with one of them: first with the most typical
+one, which shares most buckets with others, then with any. What is found joins
+groups, and sets that are in one group needn't be compared. When rounds no longer
+join many, or few pairs are left, those between different groups are all compared,
+so no candidate is left out.
 
 Texts are lower-cased (A to Z only) and split at ASCII white space. With fewer
 words than a shingle, the whole sequence is the only one. Null and empty texts
@@ -42,6 +46,9 @@ SKETCH_BITS = 512
 MARGIN = 6  # standard deviations of the estimate that a true link is granted
 BLOCK_SHINGLES = 1 << 12
 ROWS_PER_BLOCK = 2000
+ROUNDS = 6
+WORTHWHILE = 0.05  # share of a round's candidates that must be links for another round
+PAIRS_PER_ROW = 4  # with fewer pairs left than this for each row, all of them are compared
 THRESHOLD = 0.85
 
 _random = np.random.default_rng(85)
@@ -83,23 +90,31 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """A bitmap in which every (sample number, sample) flips one bit."""
-    places = _mix(samples + MULTIPLIERS) % np.uint64(SKETCH_BITS)
-    flips = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS)
+def parity_bitmap(items: np.ndarray) -> np.ndarray:
+    """A bitmap in which every item flips one bit."""
+    flips = np.bincount((_mix(items) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
     return np.packbits(flips % 2 == 1).view(np.int64)
 
 
+def odd_sketch(shingles: np.ndarray, samples: np.ndarray) -> np.ndarray:
+    """The bitmap of the samples, each with its number, that of the shingles, and the number of shingles."""
+    return np.concatenate([parity_bitmap(samples + MULTIPLIERS), parity_bitmap(shingles), [len(shingles)]])
+
+
 def most_differing_bits(threshold: float) -> int:
-    """Bits in which the sketches of two sets with similarity ``threshold`` may differ."""
+    """Bits in which the sample bitmaps of two sets with similarity ``threshold`` may differ."""
     low = threshold - MARGIN * (threshold * (1 - threshold) / SAMPLES) ** 0.5
     flips = 2 * SAMPLES * (1 - low)
     return int(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** flips))
 
 
-def differing_bits(a: str, b: str) -> Column:
-    words = [F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(SKETCH_BITS // 64)]
-    return sum(words[1:], words[0])
+def can_be_similar(a: str, b: str, threshold: float) -> Column:
+    """Whether two odd sketches allow a similarity of ``threshold``."""
+    words = SKETCH_BITS // 64
+    differing = [F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(2 * words)]
+    of_samples, of_shingles = sum(differing[1:words], differing[0]), sum(differing[words + 1 :], differing[words])
+    percent, shingles = round(100 * threshold), F.get(a, 2 * words) + F.get(b, 2 * words)
+    return (of_samples <= most_differing_bits(threshold)) & ((100 + percent) * of_shingles <= (100 - percent) * shingles)
 
 
 def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -113,7 +128,7 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(s) for s in sets],
                 "node": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                "odd": [None if m is None else odd_sketch(m) for m in samples],
+                "odd": [None if m is None else odd_sketch(s, m) for s, m in zip(sets, samples)],
                 "bands": [None if m is None else band_keys(m) for m in samples],
             })
 
@@ -137,36 +152,41 @@ def full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFram
     return found.join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Those of the pairs ``src``, ``dst`` whose full sets are similar enough."""
-    pairs = stored(pairs, "candidate-pairs")
-    nodes = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node"))).distinct()
-    full = stored(full_sets(docs, sets.select("node", "any_id").join(nodes, "node", "left_semi"), shingle_words), "shingle-sets")
-    for side in ("src", "dst"):
+def confirmed(pairs: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose full sets are similar enough, as links between their groups."""
+    for side in ("a", "b"):
         pairs = join_dealt(pairs, full.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-    shared = F.size(F.array_intersect("src_set", "dst_set"))
-    union = F.size("src_set") + F.size("dst_set") - shared
-    return pairs.where(100 * shared >= round(100 * threshold) * union).select("src", "dst")
-
-
-def typical_pairs(buckets: DataFrame, sets: DataFrame, most_bits: int) -> tuple[DataFrame, DataFrame]:
-    """Each set with the most typical one of each of its buckets, and the ``buckets`` without that one."""
-    sizes = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
-    typical = buckets.join(sizes, "band").groupBy("node").agg(F.sum("size").alias("company"))
-    leaders = buckets.join(typical, "node").groupBy("band").agg(F.max(F.struct("company", "node")).alias("leader"))
-    led = stored(buckets.join(leaders.select("band", F.col("leader.node").alias("leader")), "band").where("node != leader"), "led-buckets")
-    pairs = led.select(F.least("node", "leader").alias("src"), F.greatest("node", "leader").alias("dst")).distinct()
-    for side in ("src", "dst"):
-        pairs = join_dealt(pairs, sets.select(F.col("node").alias(side), F.col("odd").alias(f"{side}_odd")), side)
-    return pairs.where(differing_bits("src_odd", "dst_odd") <= most_bits).select("src", "dst"), led.select("band", "node")
-
-
-def parted_pairs(buckets: DataFrame, sets: DataFrame, groups: DataFrame, most_bits: int) -> DataFrame:
-    """All pairs in a bucket that ``groups`` doesn't yet join and whose sketches are close enough."""
-    rows = buckets.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    shared = F.size(F.array_intersect("a_set", "b_set"))
+    union = F.size("a_set") + F.size("b_set") - shared
+    similar = 100 * shared >= round(100 * threshold) * union
+    return pairs.where(similar).select(F.least("a_label", "b_label").alias("src"), F.greatest("a_label", "b_label").alias("dst")).distinct()
+
+
+def led_pairs(rows: DataFrame, first_round: bool, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Each set with one set of its bucket from another group, and ``rows`` without those chosen."""
+    sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
+    if first_round:
+        typical = rows.join(sizes, "band").groupBy("node").agg(F.sum("size").alias("rank"))
+        ranked = rows.join(typical, "node")
+    else:
+        ranked = rows.withColumn("rank", F.xxhash64("node"))
+    chosen = ranked.groupBy("band").agg(F.max_by(F.struct(F.col("node").alias("b"), F.col("label").alias("b_label"), F.col("odd").alias("b_odd")), F.struct("rank", "node")).alias("c"))
+    led = rows.join(chosen.select("band", "c.*"), "band").where("node != b")
+    close = (F.col("label") != F.col("b_label")) & can_be_similar("odd", "b_odd", threshold)
+    pairs = led.where(close).select(F.col("node").alias("a"), "b", F.col("label").alias("a_label"), "b_label").distinct()
+    return pairs, led.select(*rows.columns)
+
+
+def mixed_buckets(rows: DataFrame) -> DataFrame:
+    """``band``, its ``main`` group, ``size`` and number of ``others``, for buckets with more than one group."""
     labels = rows.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = labels.groupBy("band").agg(F.max_by("label", "n").alias("main"), F.sum("n").alias("size"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
-    rows = stored(rows.join(mixed.drop("labels"), "band").join(sets.select("node", "odd"), "node"), "mixed-buckets")
+    mixed = labels.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("size"), F.max("n").alias("most"))
+    return mixed.where("size > most").select("band", "main", "size", (F.col("size") - F.col("most")).alias("others"))
+
+
+def parted_pairs(rows: DataFrame, mixed: DataFrame, threshold: float) -> DataFrame:
+    """All pairs in a bucket that are in different groups and whose sketches are close enough."""
+    rows = rows.join(mixed, "band")
     # Sets of the main group needn't be compared with each other, so one side leaves them out.
     blocks = F.ceil(F.col("size") / F.lit(ROWS_PER_BLOCK)).cast("int")
     left = rows.where("label != main").select(
@@ -176,8 +196,15 @@ def parted_pairs(buckets: DataFrame, sets: DataFrame, groups: DataFrame, most_bi
         "band", F.col("node").alias("b"), F.col("label").alias("b_label"), F.col("odd").alias("b_odd"), "main", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block")
     )
     once = (F.col("b_label") == F.col("main")) | (F.col("a") < F.col("b"))
-    pairs = left.join(right, ["band", "block"]).where((F.col("a_label") != F.col("b_label")) & once & (differing_bits("a_odd", "b_odd") <= most_bits))
-    return pairs.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()
+    pairs = left.join(right, ["band", "block"]).where((F.col("a_label") != F.col("b_label")) & once & can_be_similar("a_odd", "b_odd", threshold))
+    return pairs.select("a", "b", "a_label", "b_label").distinct()
+
+
+def relabelled(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """``rows`` with the new names of their groups, where ``joined`` (node, component) has one."""
+    names = joined.select(F.col("node").alias("label"), "component")
+    renamed = join_dealt(rows, names, "label", "left").withColumn("label", F.coalesce("component", "label"))
+    return renamed.select(*rows.columns)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, threshold: float = THRESHOLD) -> DataFrame:
@@ -187,18 +214,33 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, threshold: fl
     sets = stored(sets, "distinct-sets")
     members = sets.select("node", F.explode("bands").alias("band")).repartition("band")
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    buckets = stored(members.join(shared, "band"), "shared-buckets")
-
-    most_bits = most_differing_bits(threshold)
-    pairs, left = typical_pairs(buckets, sets, most_bits)
-    links = stored(confirmed(pairs, docs, sets, shingle_words, threshold), "typical-links")
-    groups = connected_components(links).select("node", "component")
-    rest = parted_pairs(left, sets, groups, most_bits)
-    more = stored(confirmed(rest, docs, sets, shingle_words, threshold), "other-links")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more)).select("node", "component")
-
-    rooted = sets.select("node", "any_id").join(groups, "node", "left").withColumn("root", F.coalesce("component", "node"))
+    shared = stored(members.join(shared, "band"), "shared-buckets")
+    partners = sets.join(shared.select("node").distinct(), "node", "left_semi")
+    full = stored(full_sets(docs, partners.select("node", "any_id"), shingle_words), "shingle-sets")
+    buckets = stored(shared.join(partners.select("node", F.col("node").alias("label"), "odd"), "node"), "labelled-buckets")
+
+    worthwhile = True
+    groups = partners.select("node", F.col("node").alias("label"))
+    for step in range(ROUNDS + 1):
+        mixed = stored(mixed_buckets(buckets), "mixed-buckets")
+        left = mixed.agg(F.sum("size").alias("rows"), F.sum(F.col("others") * F.col("size")).alias("pairs")).first()
+        if not left["rows"]:
+            break
+        everything = step == ROUNDS or not worthwhile or left["pairs"] <= PAIRS_PER_ROW * left["rows"]
+        if everything:
+            pairs = parted_pairs(buckets, mixed, threshold)
+        else:
+            pairs, buckets = led_pairs(buckets.join(mixed.select("band"), "band", "left_semi"), step == 0, threshold)
+        pairs = stored(pairs, "candidate-pairs")
+        links = stored(confirmed(pairs, full, threshold), "group-links")
+        worthwhile = links.count() > WORTHWHILE * pairs.count()
+        joined = connected_components(links)
+        groups = stored(relabelled(groups, joined), "groups")
+        if everything:
+            break
+        buckets = stored(relabelled(buckets, joined), "labelled-buckets")
+
+    rooted = sets.select("node", "any_id").join(groups, "node", "left").withColumn("root", F.coalesce("label", "node"))
     smallest = rooted.groupBy("root").agg(F.min("any_id").alias("component_id"))
     named = stored(rooted.join(smallest, "root").select("node", "component_id"), "named-sets")
     rows = rows.select("doc_id", "n_shingles", "node")
