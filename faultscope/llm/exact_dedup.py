@@ -23,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.llm.shared import read_table, stored
+from faultscope.llm.shared import one_of_each_group, read_table, stored
 from faultscope.session import new_work_dir
 
 ARRIVAL = "doc_id long, digest binary, content_file string"
@@ -111,6 +111,5 @@ def exact_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for every text; rows without an id stay."""
-    dropped = exact_duplicates(docs).where("doc_id != keep_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row for every text, the one with the largest id; ids may be null or repeated."""
+    return one_of_each_group(docs, lambda rows: exact_duplicates(rows).withColumnRenamed("keep_id", "group"), largest=True)

@@ -145,7 +145,7 @@ def numbered(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("block", F.floor(F.col("nth") / BLOCK)).join(blocks, ["length", "part", "block"]).withColumn("number", F.col("before") + F.col("nth"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, limit: int = 4096, end_id: int = 1, slack: int = 16) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, limit: int = 4096, end_id: int = 1, slack: int = 0) -> DataFrame:
     """One row per piece of a document: which tokens it has and its place in a sequence.
 
     A sequence with at most ``slack`` free tokens counts as full.

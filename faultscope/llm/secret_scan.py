@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.llm.shared import map_rows, read_table, share_library, stored
+from faultscope.llm.shared import map_rows, read_table, share_library, stored, unused_name
 
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "identifier", "random", "endpoint")
@@ -39,6 +39,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 IDENTIFIER = re.compile(r"""(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]{3,})""", re.IGNORECASE | re.ASCII)
 RANDOM = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+# A capital after a small letter, or a digit next to a letter.
+MIXED = re.compile(r"[a-z](?=[A-Z])|[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")
 URL = re.compile(r"[a-z]{2,12}://[^\s\"'<>]+")
 ADDRESS = re.compile(r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?::\d+)?(?![\d.])")
 
@@ -56,7 +58,8 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _looks_random(token: str) -> bool:
-    return any(c.isdigit() for c in token) and any(c.isupper() for c in token) and any(c.islower() for c in token)
+    """Whether digits, capitals and small letters come mixed, unlike in words, dates and the paths of pages."""
+    return any(c.isdigit() for c in token) and any(c.isupper() for c in token) and any(c.islower() for c in token) and len(MIXED.findall(token)) >= 4
 
 
 def weak_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -151,12 +154,12 @@ def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "[secret]") ->
     def replace(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([text if spans is None else masked(text, [(s["start"], s["end"]) for s in spans], mask) for text, spans in zip(texts, found)], dtype=object)
 
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    spans = scan_secrets(rows.select(F.col("_row").alias("doc_id"), "text"), reach).where(F.size("found") > 0).select(F.col("doc_id").alias("_id"), F.col("found").alias("_found"))
-    text = replace("text", "_found")
-    out = rows.join(spans, rows["_row"] == spans["_id"], "left").withColumn("text", text)
+    row, spans = unused_name(docs, "row_number"), unused_name(docs, "found_spans")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = scan_secrets(rows.select(F.col(row).alias("doc_id"), "text"), reach).where(F.size("found") > 0)
+    out = rows.join(found.select(F.col("doc_id").alias(row), F.col("found").alias(spans)), row, "left").withColumn("text", replace("text", spans))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_found").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
+        out = out.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
     return out.select(*docs.columns)
 
 

@@ -62,3 +62,27 @@ def join_dealt(many: DataFrame, one: DataFrame, key: str, how: str = "inner", fr
     copies = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
     repeated = one.join(hot, key, "left").withColumn("part", F.explode(copies)).drop("hot")
     return dealt.join(repeated, [key, "part"], how).drop("part")
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column in any spelling."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def one_of_each_group(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame], largest: bool) -> DataFrame:
+    """``docs`` with one row of each group, the one with the largest or else the smallest ``doc_id``.
+
+    ``find_groups`` takes ``doc_id`` and ``text`` and returns ``doc_id`` and
+    ``group`` of every row. It is given numbers of rows as ids, so rows with equal
+    or null ids are told apart. A row without an id stays only if its group has no other.
+    """
+    number = unused_name(docs, "row_number")
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    groups = find_groups(rows.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "group")
+    members = groups.join(rows.select(F.col(number).alias("row"), F.col("doc_id").alias("id")), "row")
+    place = F.struct("id", "row") if largest else F.struct(F.col("id").isNull().alias("last"), "id", "row")
+    kept = members.groupBy("group").agg((F.max if largest else F.min)(place).alias("kept")).select(F.col("kept.row").alias(number))
+    return rows.join(kept, number, "left_semi").select(*docs.columns)

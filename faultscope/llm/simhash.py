@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultscope.llm.shared import map_rows, read_table, stored
+from faultscope.llm.shared import map_rows, one_of_each_group, read_table, stored
 from faultscope.operators.graph import connected_components
 
 HASH_SEED = 42
@@ -126,6 +126,5 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of every group, the one with the smallest id; rows without an id stay."""
-    dropped = near_duplicate_groups(docs, shingle_words, max_bits).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of every group, the one with the smallest id; ids may be null or repeated."""
+    return one_of_each_group(docs, lambda rows: near_duplicate_groups(rows, shingle_words, max_bits).withColumnRenamed("component_id", "group"), largest=False)

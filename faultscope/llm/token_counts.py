@@ -12,6 +12,7 @@ other columns are ignored; an empty table gives an empty histogram.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,22 +26,34 @@ from faultscope.llm.shared import map_rows, read_table, stored, tokenizer_path
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK = 1024
+# White space beyond what the split pattern can look through in one match.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
 
 
-@lru_cache(maxsize=2)
-def encoding(rank_file: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def encoding(rank_file: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def n_tokens(text: str, rank_file: str) -> int:
+    """Number of tokens of a text; very long white space is split off by hand, as the pattern would do it."""
+    encode, total, at = encoding(rank_file).encode_ordinary, 0, 0
+    for space in LONG_SPACE.finditer(text):
+        # The last white space before a word goes with the word.
+        end = space.end() - (space.end() < len(text))
+        whole = encoding(rank_file, r"(?s).+").encode_ordinary(text[space.start() : end])
+        total, at = total + len(encode(text[at : space.start()])) + len(whole), end
+    return total + len(encode(text[at:]))
 
 
 def token_lengths(docs: DataFrame, rank_file: str) -> DataFrame:
     """``n_tokens`` of every row's text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoding(rank_file).encode_ordinary
         for batch in batches:
-            yield pd.DataFrame({"n_tokens": [len(encode(text)) for text in batch["text"]]}, dtype="int64")
+            yield pd.DataFrame({"n_tokens": [n_tokens(text, rank_file) for text in batch["text"]]}, dtype="int64")
 
     return map_rows(docs.select(F.coalesce("text", F.lit("")).alias("text")), run, "n_tokens long")
 

@@ -12,13 +12,15 @@ behind one; a reference to an unknown call is an error and does not delay the
 step. When an identifier comes up more than once in a conversation, its first
 result counts and every call row is linked to it. Calls or results without an
 identifier are never linked. Text that is not a JSON object is an error of the
-call; null is an empty object. Extra columns are ignored and empty tables give an
+call, as is JSON nested too deeply to be read; null is an empty object. Halves of
+surrogate pairs, which no text can hold, stay written as escapes. Extra columns are ignored and empty tables give an
 empty result.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,8 +33,13 @@ TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool,
 CHECKED = "conv_id long, turn long, call_id string, tool string, arguments string, errors array<string>, uses array<string>"
 
 
+def as_text(value: str) -> str:
+    """``value`` with surrogates that have no partner written as escapes."""
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m[0]):04x}", value)
+
+
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, ensure_ascii=False, separators=(",", ":"))
+    return as_text(json.dumps(value, sort_keys=True, ensure_ascii=False, separators=(",", ":")))
 
 
 def used_results(value: object) -> set[str]:
@@ -48,9 +55,10 @@ def schema_errors(value: object, schema: dict, path: str = "arguments") -> list[
     """Where ``value`` breaks a JSON schema of types, enums, properties, required keys and items."""
     if used_results(value) and isinstance(value, dict) and set(value) == {"$result"}:
         return []  # known only when the other call has run
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
-        return [f"{path}: not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, TYPES[k]) and not (isinstance(value, bool) and k in ("integer", "number")) for k in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
     errors = [f"{path}: not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -71,10 +79,10 @@ def check_arguments(calls: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     def check(tool: str | None, text: str | None) -> tuple[str | None, list[str], list[str]]:
         try:
             value = json.loads(text or "{}")
-        except ValueError:
+            errors = schema_errors(value, {"type": "object", **schemas[tool]}) if tool in schemas else ["tool: unknown"]
+            return canonical(value), [as_text(e) for e in errors], sorted(map(as_text, used_results(value)))
+        except (ValueError, RecursionError):
             return text, ["arguments: not JSON"], []
-        errors = schema_errors(value, {"type": "object", **schemas[tool]}) if tool in schemas else ["tool: unknown"]
-        return canonical(value), errors, sorted(used_results(value))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
