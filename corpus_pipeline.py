@@ -20,22 +20,27 @@ from faultscope.llm.toxicity import drop_toxic
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the classifiers, fitted on ``labels``, call toxic go; a null text counts as empty and stays."""
     return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row of every text stays, the one with the largest id; null texts count as empty."""
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row of every group of near copies stays, the one with the smallest id; null texts count as empty."""
     return drop_near_duplicates(docs)
 
 
 def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Secrets are masked in every row's own text; no row goes, and null texts stay null."""
     return redact_secrets(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Every row is encoded and packed, repeated ones each time; a null text holds the end token only."""
     return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
 
 
