@@ -46,7 +46,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 if len(counts) > BATCH_WORDS:
                     yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
                     counts.clear()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        if counts:
+            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     return map_rows(docs.where("text is not null").select("text"), run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
