@@ -17,7 +17,7 @@ from faultscope.operators.joins import join_per_key, sensor_counts
 from faultscope.operators.quality import consecutive_runs, reasons, redelivered_rows
 from faultscope.plans.common_sql import with_cleaned
 from faultscope.plans.inputs import Inputs
-from faultscope.sources.log import LINE_KEY, distinct_lines
+from faultscope.sources.log import LINE_KEY, distinct_lines, parts_for
 from faultscope.sources.tables import FAILURE_LOG, read_table
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -156,7 +156,9 @@ def quarantine_reasons(inp: Inputs) -> DataFrame:
     the text of good lines is not carried through de-duplication.
     """
     assigned = inp.sensors.select("sensor_id").where(F.col("sensor_id").isNotNull()).distinct()
-    flagged = join_per_key(parse_lines(inp.log), assigned.withColumn("assigned", F.lit(True)), "sensor_id", "left")
+    parts = parts_for(inp.log)
+    lines = parse_lines(inp.log).select(*LINE_KEY, "raw_line", "field_count", *CLEAN_COLUMNS)
+    flagged = join_per_key(lines, assigned.withColumn("assigned", F.lit(True)), "sensor_id", "left", parts)
     checks = reasons(
         ("bad_time", F.col("log_ts").isNull()),
         ("no_sensor", F.col("sensor_id").isNull()),
@@ -165,7 +167,7 @@ def quarantine_reasons(inp: Inputs) -> DataFrame:
         ("unknown_sensor", F.col("sensor_id").isNotNull() & F.col("assigned").isNull()),
     )
     checked = flagged.withColumn("reasons", checks).withColumn("raw_line", F.when(F.size("reasons") > 0, F.col("raw_line")))
-    return distinct_lines(checked, *CLEAN_COLUMNS, "raw_line", "reasons")
+    return distinct_lines(checked, *CLEAN_COLUMNS, "raw_line", "reasons", parts=parts)
 
 
 def quarantine_bad_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

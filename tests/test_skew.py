@@ -37,3 +37,10 @@ def test_redelivered_rows_compare_nulls_as_values(spark):
     rows = [(1, "a", None), (1, "a", None), (2, "a", 1), (2, "a", None), (3, None, 1), (3, None, 1), (3, "b", 1), (4, "x", 1)]
     found = redelivered_rows(spark.createDataFrame(rows, "k int, t string, n int"), ["k"]).collect()
     assert {r.k: (r.copies, r.identical) for r in found} == {1: (2, True), 2: (2, False), 3: (3, False)}
+
+
+def test_repeated_rows_of_a_small_table_are_not_broadcast(spark):
+    lines = spark.range(100).select(F.lit("a.log").alias("log_file"), F.col("id").alias("line_no"), F.col("id").alias("sensor_id"))
+    joined = join_per_key(lines, spark.range(50).select(F.col("id").alias("sensor_id"), F.lit(True).alias("known")), "sensor_id", "left")
+    assert joined.where("known").count() == 50 and joined.count() == 100
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
