@@ -8,15 +8,13 @@ current contents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from faultscope.operators.cleaning import parse_lines
 from faultscope.plans.common_sql import with_cleaned
 from faultscope.plans.inputs import Inputs
 from faultscope.session import new_work_dir
 from faultscope.sinks.storage import read_table
-from faultscope.sources.tables import FAILURE_LOG, read_table as read_table_rows, table_path
+from faultscope.sources.tables import FAILURE_LOG, table_path
 from faultscope.streaming import jobs
 
 BURST_THRESHOLD = 20
@@ -73,34 +71,18 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str, threshold: int = BUR
     return sink.current(spark, ["equipment_id", "window_start"], "failures")
 
 
-def arrival_watermarks(failures: DataFrame, delay: str = "7 days") -> DataFrame:
-    """``received_at``, ``mark``: the greatest log time among earlier arrivals, minus ``delay``.
-
-    The running maximum goes over days first and then within each day.
-    """
-    arrivals = failures.groupBy("received_at").agg(F.max("log_ts").alias("latest")).withColumn("day", F.to_date("received_at"))
-    days = arrivals.groupBy("day").agg(F.max("latest").alias("latest"))
-    earlier = (Window.unboundedPreceding, -1)
-    days = days.select("day", F.max("latest").over(Window.orderBy("day").rowsBetween(*earlier)).alias("days_before"))
-    within = F.max("latest").over(Window.partitionBy("day").orderBy("received_at").rowsBetween(*earlier))
-    return arrivals.withColumn("within", within).join(days, "day").select("received_at", (F.greatest("within", "days_before") - F.expr(f"interval {delay}")).alias("mark"))
-
-
 def stream_windowed_failures_10min(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Lines per sensor in ten-minute windows from the streamed log, without lines over seven days late."""
     work = new_work_dir(spark, "stream-windows")
-    sink = jobs.UpdateLog(work, "sensor_window_counts", jobs.SENSOR_WINDOW_SCHEMA)
+    counts = jobs.WindowCounts(work)
     streaming = jobs.streaming_session(spark)
-    marks = arrival_watermarks(parse_lines(read_table_rows(streaming, data_dir, FAILURE_LOG)))
-    marks.write.parquet(f"{work}/watermarks")
-    marks = streaming.read.parquet(f"{work}/watermarks")
 
     def run():
         lines = jobs.read_log_stream(streaming, table_path(data_dir, FAILURE_LOG), files_per_trigger)
-        jobs.windowed_sensor_counts(lines, marks, sink, f"{work}/_checkpoint")
+        jobs.windowed_sensor_counts(lines, counts, f"{work}/_checkpoint")
 
     _restartable(run)
-    return sink.current(spark, ["sensor_id", "window_start"], "lines")
+    return counts.current(spark)
 
 
 # Reference SQL (DuckDB).

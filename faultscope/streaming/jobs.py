@@ -8,6 +8,8 @@ folder, and writes through a sink that tolerates a replayed micro-batch:
   changed rows to its own ``batch_id`` partition with dynamic overwrite, so a
   batch replayed after a restart replaces its own output; the current value of
   a key is the one from the latest batch that changed it;
+* the windowed counts keep their lines, arrivals and counts in such partitions too,
+  instead of an entry per line in a state store;
 * the line load uses the file sink, whose commit log makes it exactly-once.
 
 Re-delivered copies are recognised by (log_file, line_no), however late they
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from faultscope.functions import epoch_micros_ntz
 from faultscope.operators.cleaning import CLEAN_COLUMNS, parse_lines
 from faultscope.sinks.storage import table_exists, table_location
+from faultscope.sources.log import LINE_KEY, distinct_lines, parts_for
 
 LOG_SCHEMA = T.StructType(
     [
@@ -52,6 +55,22 @@ SENSOR_WINDOW_SCHEMA = T.StructType(
         T.StructField("lines", T.LongType()),
     ]
 )
+ARRIVED_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("log_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("log_ts", T.TimestampNTZType()),
+        T.StructField("sensor_id", T.LongType()),
+    ]
+)
+ARRIVAL_SCHEMA = T.StructType(
+    [
+        T.StructField("log_file", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("log_ts", T.TimestampNTZType()),
+    ]
+)
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("equipment_id", T.LongType()),
@@ -125,14 +144,16 @@ class UpdateLog:
             table_location(self.location, self.name)
         )
 
-    def current(self, spark: SparkSession, keys: list[str], value: str) -> DataFrame:
-        """The latest value of ``value`` for every key (no rows before the first update)."""
+    def updates(self, spark: SparkSession) -> DataFrame:
+        """All rows with their ``batch_id`` (none before the first update)."""
         full = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
         if table_exists(spark, self.location, self.name):
-            updates = spark.read.schema(full).parquet(table_location(self.location, self.name))
-        else:
-            updates = spark.createDataFrame([], full)
-        latest = updates.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+            return spark.read.schema(full).parquet(table_location(self.location, self.name))
+        return spark.createDataFrame([], full)
+
+    def current(self, spark: SparkSession, keys: list[str], value: str) -> DataFrame:
+        """The latest value of ``value`` for every key (no rows before the first update)."""
+        latest = self.updates(spark).groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
         return latest.select(*self.schema.fieldNames())
 
 
@@ -174,20 +195,70 @@ def equipment_month_counts(lines: DataFrame, mapping_inner: DataFrame, sink: Upd
     return run_available(writer, checkpoint)
 
 
-def windowed_sensor_counts(lines: DataFrame, marks: DataFrame, sink: UpdateLog, checkpoint: str, window: str = "10 minutes") -> StreamingQuery:
-    """Lines per sensor in fixed event-time windows, dropping lines behind the watermark of their arrival.
+def arrival_watermarks(failures: DataFrame, delay: str = "7 days") -> DataFrame:
+    """``received_at``, ``mark``: the greatest log time among earlier arrivals, minus ``delay``.
 
-    ``marks`` gives each ``received_at`` its watermark (null: none yet). A line
-    whose window ends at or before it is dropped, so the counts do not depend on
-    how the arrivals are cut into micro-batches.
+    The running maximum goes over days first and then within each day.
     """
-    parsed = parse_lines(lines).select("log_file", "line_no", "received_at", "log_ts", "sensor_id")
-    timed = parsed.where("log_ts is not null and sensor_id is not null").withColumn("win", F.window(event_time(), window))
-    on_time = timed.join(marks, "received_at", "left").where(F.col("mark").isNull() | (to_ntz(F.col("win.end")) > F.col("mark")))
-    counts = on_time.dropDuplicates(["log_file", "line_no"]).groupBy("win", "sensor_id").agg(F.count(F.lit(1)).alias("lines"))
-    out = counts.select("sensor_id", to_ntz(F.col("win.start")).alias("window_start"), "lines")
-    writer = out.writeStream.outputMode("update").foreachBatch(sink.write)
-    return run_available(writer, checkpoint)
+    arrivals = failures.groupBy("received_at").agg(F.max("log_ts").alias("latest")).withColumn("day", F.to_date("received_at"))
+    days = arrivals.groupBy("day").agg(F.max("latest").alias("latest"))
+    earlier = (Window.unboundedPreceding, -1)
+    days = days.select("day", F.max("latest").over(Window.orderBy("day").rowsBetween(*earlier)).alias("days_before"))
+    within = F.max("latest").over(Window.partitionBy("day").orderBy("received_at").rowsBetween(*earlier))
+    return arrivals.withColumn("within", within).join(days, "day").select("received_at", (F.greatest("within", "days_before") - F.expr(f"interval {delay}")).alias("mark"))
+
+
+@dataclass
+class WindowCounts:
+    """Lines per sensor and fixed event-time window, kept in tables under ``location`` as lines arrive.
+
+    Each micro-batch adds its lines, the greatest log time of every arrival and its
+    counts as partition ``batch_id``, so a replayed batch replaces its own output.
+    A line is dropped when its window ends at or before the watermark of its
+    arrival: the greatest log time of earlier arrivals, of all batches so far,
+    minus ``delay``. How arrivals are cut into batches doesn't matter.
+    """
+
+    location: str
+    window: str = "10 minutes"
+    delay: str = "7 days"
+
+    def __post_init__(self) -> None:
+        self.lines = UpdateLog(self.location, "arrived_lines", ARRIVED_LINE_SCHEMA)
+        self.arrivals = UpdateLog(self.location, "arrivals", ARRIVAL_SCHEMA)
+        self.counts = UpdateLog(self.location, "sensor_window_counts", SENSOR_WINDOW_SCHEMA)
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        spark, parts = batch.sparkSession, parts_for(batch)
+        self.lines.write(distinct_lines(batch, "received_at", "log_ts", "sensor_id", parts=parts), batch_id)
+        lines = self.lines.updates(spark)
+        new = lines.where(F.col("batch_id") == batch_id)
+        self.arrivals.write(new.groupBy("log_file", "received_at").agg(F.max("log_ts").alias("log_ts")), batch_id)
+        arrivals = self.arrivals.updates(spark).where(F.col("batch_id") <= batch_id)
+
+        # Only earlier batches with lines of the same files can hold copies.
+        files = arrivals.where(F.col("batch_id") == batch_id).select("log_file")
+        earlier = arrivals.where(F.col("batch_id") < batch_id).join(files, "log_file", "left_semi")
+        shared = [r.batch_id for r in earlier.select("batch_id").distinct().collect()]
+        if shared:
+            new = new.join(lines.where(F.col("batch_id").isin(shared)), LINE_KEY, "left_anti")
+
+        marked = new.where("sensor_id is not null").withColumn("win", F.window("log_ts", self.window))
+        marked = marked.join(arrival_watermarks(arrivals, self.delay), "received_at", "left")
+        on_time = marked.where(F.col("mark").isNull() | (F.col("win.end") > F.col("mark")))
+        keyed = on_time.select("sensor_id", F.col("win.start").alias("window_start")).repartition(parts, "sensor_id", "window_start")
+        self.counts.write(keyed.groupBy("sensor_id", "window_start").agg(F.count(F.lit(1)).alias("lines")), batch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """sensor_id, window_start and the lines counted so far."""
+        counts = self.counts.updates(spark)
+        return counts.groupBy("sensor_id", "window_start").agg(F.sum("lines").alias("lines"))
+
+
+def windowed_sensor_counts(lines: DataFrame, counts: WindowCounts, checkpoint: str) -> StreamingQuery:
+    """Add newly arrived lines to ``counts``; lines without a time are left out."""
+    timed = parse_lines(lines).select(*LINE_KEY, "received_at", "log_ts", "sensor_id").where("log_ts is not null")
+    return run_available(timed.writeStream.foreachBatch(counts.add), checkpoint)
 
 
 def equipment_hour_counts(lines: DataFrame, mapping_inner: DataFrame, sink: UpdateLog, checkpoint: str, threshold: int) -> StreamingQuery:
