@@ -14,27 +14,31 @@ from pyspark.sql import functions as F
 
 from faultscope.operators.joins import match, sensor_counts
 from faultscope.plans.inputs import Inputs
-from faultscope.session import shared_dir
+from faultscope.session import new_work_dir
+from faultscope.sinks.storage import read_table, write_table
+from faultscope.sources.log import LINE_KEY, parts_for
 
 # Upper 0.1% points of the chi-square distribution with 2 and 1 degrees of
 # freedom: a squared Mahalanobis distance above them is flagged.
 CHI2_999_DF2 = 13.815510557964274
 CHI2_999_DF1 = 10.827566170662733
 
+READINGS_TABLE = "readings_to_cluster"
+
 
 def reading_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42, max_iter: int = 30) -> DataFrame:
     """Assign every line with both readings to one of ``k`` clusters of standardised (temperature, vibration).
 
-    The training rows are checkpointed once so the k-means passes re-read
-    them from the shared checkpoint folder instead of re-parsing the log.
+    The readings are stored once, so the k-means passes read two columns of
+    them, in splits of bounded size, instead of parsing the log again.
     Output: log_file, line_no, temperature, vibration, cluster, and the
     cluster centre in reading units.
     """
-    shared_dir(spark)
+    location = new_work_dir(spark, "readings")
     rows = Inputs(spark, data_dir).failures_where(F.col("temperature").isNotNull() & F.col("vibration").isNotNull())
-    readings = rows.where(~F.isnan("temperature") & ~F.isnan("vibration")).select(
-        "log_file", "line_no", "temperature", "vibration"
-    ).checkpoint()
+    rows = rows.where(~F.isnan("temperature") & ~F.isnan("vibration")).select("log_file", "line_no", "temperature", "vibration")
+    write_table(rows, location, READINGS_TABLE, partition_by=[])
+    readings = read_table(spark, location, READINGS_TABLE)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["temperature", "vibration"], outputCol="raw"),
@@ -42,12 +46,13 @@ def reading_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed
             KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
         ]
     )
-    model = pipeline.fit(readings)
+    # Training keeps its rows in memory, so they are dealt over more tasks than the compact files have splits.
+    model = pipeline.fit(readings.repartition(parts_for(readings), *LINE_KEY))
     assigned = model.transform(readings).select("log_file", "line_no", "temperature", "vibration", F.col("cluster").cast("int"))
     centres = assigned.groupBy("cluster").agg(
         F.avg("temperature").alias("centre_temperature"), F.avg("vibration").alias("centre_vibration")
     )
-    return assigned.join(centres, "cluster").select(
+    return assigned.join(F.broadcast(centres), "cluster").select(
         "log_file", "line_no", "temperature", "vibration", "cluster", "centre_temperature", "centre_vibration"
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from faultscope.plans import analytics, patterns, profiles, quality, reports, scans
+from faultscope.plans import analytics, models, patterns, profiles, quality, reports, scans
 
 PLANS = [
     scans.clean_failure_log,
@@ -63,3 +63,8 @@ def test_the_log_is_read_once(spark, sf_small, query):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert text.count("failure_log.parquet") == 1
+
+
+def test_clusters_are_joined_to_their_centres_in_place(spark, sf_small):
+    text = plan_text(models.reading_kmeans_clusters(spark, sf_small))
+    assert "FileScan parquet" in text and "ExistingRDD" not in text and "SortMergeJoin" not in text
