@@ -1,8 +1,9 @@
 """Filling missing values from the same key's values before and after in time.
 
-Values are first averaged per (key, time). These points are ordered per (key,
-time bucket), and a bucket starts and ends with the nearest points of the buckets
-around it, so a key that writes much of the log is spread over many tasks.
+Rows are dealt by (key, time bucket) once. There, values are averaged per time and
+these points are ordered. A bucket starts and ends with the nearest points of the
+buckets around it, so a key that writes much of the log is spread over many tasks.
+Only points that have something to fill leave their bucket's task.
 """
 
 from __future__ import annotations
@@ -10,21 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_SECONDS = 6 * 3600
+BUCKET_SECONDS = 7 * 86400
 
 
 def _finite(value: str) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), F.col(value))
 
 
-def neighbours(points: DataFrame, key: str, values: list[str], bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Add to every point, for each value, the nearest non-null one before (``<value>_before``) and after it.
+def neighbours(points: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Every ``wanted`` point with, for each value, the nearest non-null one before (``<value>_before``) and after it.
 
-    ``points`` has each (``key``, ``us``) once. The neighbours are structs of us
-    and value, null where there are none.
+    ``points`` has each (``key``, ``us``) once, with its time ``bucket``, and
+    should be partitioned by ``key`` and ``bucket``. The neighbours are structs of
+    us and value, null where there are none.
     """
-    size = F.lit(bucket_seconds * 1_000_000)
-    points = points.withColumn("bucket", F.floor(F.col("us") / size))
 
     def point(v: str) -> Column:
         return F.when(F.col(v).isNotNull(), F.struct("us", F.col(v).alias("value")))
@@ -32,14 +32,16 @@ def neighbours(points: DataFrame, key: str, values: list[str], bucket_seconds: i
     ends = points.groupBy(key, "bucket").agg(
         *[F.min_by(point(v), F.when(F.col(v).isNotNull(), F.col("us"))).alias(f"{v}_first") for v in values],
         *[F.max_by(point(v), F.when(F.col(v).isNotNull(), F.col("us"))).alias(f"{v}_last") for v in values],
+        F.max("wanted").alias("wanted"),
     )
     buckets = Window.partitionBy(key).orderBy("bucket")
     around = ends.select(
         F.col(key),
         F.col("bucket"),
+        F.col("wanted").alias("any_wanted"),
         *[F.last(f"{v}_last", ignorenulls=True).over(buckets.rowsBetween(Window.unboundedPreceding, -1)).alias(f"{v}_left") for v in values],
         *[F.first(f"{v}_first", ignorenulls=True).over(buckets.rowsBetween(1, Window.unboundedFollowing)).alias(f"{v}_right") for v in values],
-    )
+    ).where("any_wanted")
     inside = Window.partitionBy(key, "bucket")
     # Running backwards keeps both sides a running value instead of a frame that is scanned again for every row.
     forwards = inside.orderBy("us").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,9 +50,9 @@ def neighbours(points: DataFrame, key: str, values: list[str], bucket_seconds: i
         "*",
         *[F.last(point(v), ignorenulls=True).over(forwards).alias(f"{v}_near_before") for v in values],
         *[F.last(point(v), ignorenulls=True).over(backwards).alias(f"{v}_near_after") for v in values],
-    )
+    ).where("wanted")
     return near.join(around, [key, "bucket"]).select(
-        *[c for c in points.columns if c != "bucket"],
+        *[c for c in points.columns if c not in ("bucket", "wanted")],
         *[F.coalesce(f"{v}_near_before", f"{v}_left").alias(f"{v}_before") for v in values],
         *[F.coalesce(f"{v}_near_after", f"{v}_right").alias(f"{v}_after") for v in values],
     )
@@ -74,11 +76,13 @@ def fill_missing(rows: DataFrame, key: str, values: list[str], bucket_seconds: i
     Only finite values are used, and filled ones never serve to fill others.
     """
     usable = rows.where(F.col(key).isNotNull() & F.col("us").isNotNull())
-    points = usable.groupBy(key, "us").agg(*[F.avg(_finite(v)).alias(v) for v in values])
     missing = F.lit(False)
     for v in values:
         missing = missing | F.col(v).isNull()
-    fills = neighbours(points, key, values, bucket_seconds).select(
+    bucket = F.floor(F.col("us") / F.lit(bucket_seconds * 1_000_000))
+    dealt = usable.select(key, "us", *values, bucket.alias("bucket")).repartition(key, "bucket")
+    points = dealt.groupBy(key, "bucket", "us").agg(*[F.avg(_finite(v)).alias(v) for v in values], F.max(missing).alias("wanted"))
+    fills = neighbours(points, key, values).select(
         F.col(key).alias("fill_key"), F.col("us").alias("fill_us"),
         *[F.coalesce(F.col(v), F.when(F.col(f"{v}_before").isNotNull() & F.col(f"{v}_after").isNotNull(), _on_line(v))).alias(f"{v}_fill") for v in values],
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from faultscope.operators.aggregates import with_places
+from faultscope.operators.interpolation import neighbours
 from faultscope.operators.joins import KEY_PARTS, join_per_key
 from faultscope.operators.quality import redelivered_rows
 
@@ -44,3 +45,9 @@ def test_repeated_rows_of_a_small_table_are_not_broadcast(spark):
     joined = join_per_key(lines, spark.range(50).select(F.col("id").alias("sensor_id"), F.lit(True).alias("known")), "sensor_id", "left")
     assert joined.where("known").count() == 50 and joined.count() == 100
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_points_to_fill_are_looked_up(spark):
+    rows = [(1, us, 0, float(us), us == 3) for us in range(1, 6) if us != 3] + [(1, 3, 0, None, True)]
+    (found,) = neighbours(spark.createDataFrame(rows, "k int, us long, bucket long, v double, wanted boolean"), "k", ["v"]).collect()
+    assert (found.us, found.v_before.value, found.v_after.value) == (3, 2.0, 4.0)
