@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from faultscope.operators.aggregates import with_places
+from faultscope.operators.asof import latest_of_others
 from faultscope.operators.interpolation import neighbours
 from faultscope.operators.joins import KEY_PARTS, join_per_key
 from faultscope.operators.quality import redelivered_rows
@@ -47,6 +48,14 @@ def test_repeated_rows_of_a_small_table_are_not_broadcast(spark):
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_prior_readings_are_ordered_in_the_given_number_of_tasks(spark):
+    events = spark.createDataFrame([(1, 5, 1), (2, 5, 1)], "g int, us long, member int")
+    readings = spark.createDataFrame([(1, 3, 2, 1.5)], "g int, us long, member int, value double")
+    found = latest_of_others(events, readings, "g", parts=24)
+    assert found.rdd.getNumPartitions() == 24
+    assert {r.g: r.prior and r.prior.value for r in found.collect()} == {1: 1.5, 2: None}
+
+
 def test_only_points_to_fill_are_looked_up(spark):
     rows = [(1, us, 0, float(us), us == 3) for us in range(1, 6) if us != 3] + [(1, 3, 0, None, True)]
     (found,) = neighbours(spark.createDataFrame(rows, "k int, us long, bucket long, v double, wanted boolean"), "k", ["v"]).collect()
