@@ -6,9 +6,12 @@ import uuid
 
 import pytest
 from helpers import assert_same
+from pyspark.sql import functions as F
 
+from faultscope.operators.cleaning import failure_rows
 from faultscope.operators.ingest import ingest_new_files, read_ingested, received_day
 from faultscope.plans import loads, reports, scans
+from faultscope.sinks.storage import TableExistsError
 from faultscope.sources.equipment import MissingKeyError
 from faultscope.sources.tables import read_failure_log
 
@@ -34,6 +37,20 @@ def test_write_modes(spark, sf_small):
         assert not rows[("overwrite", table)].second_run_failed and rows[("overwrite", table)].rows_after == n
 
 
+def test_months_are_gathered_by_the_shuffle_that_removes_copies(spark, sf_small):
+    plan = failure_rows(read_failure_log(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning(year_month") == 1
+
+
+def test_existing_table_is_refused_before_any_work(spark, tmp_path):
+    location = fresh(tmp_path)
+    loads.write_table(spark.range(3), location, "numbers")
+    failing = spark.range(3).select(F.raise_error(F.lit("computed")).cast("long").alias("id")).distinct()
+    with pytest.raises(TableExistsError):
+        loads.write_table(failing, location, "numbers")
+    assert loads.read_table(spark, location, "numbers").count() == 3
+
+
 def test_equipment_load_rejects_missing_keys(spark, sf_medium, tmp_path):
     location = fresh(tmp_path)
     with pytest.raises(MissingKeyError):
