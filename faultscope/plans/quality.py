@@ -50,7 +50,8 @@ def _by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     reuse this one exchange; a delivered file is bounded in size, so no task
     receives a hot key.
     """
-    return read_table(spark, data_dir, FAILURE_LOG).repartition("log_file")
+    log = read_table(spark, data_dir, FAILURE_LOG)
+    return log.repartition(parts_for(log), "log_file")
 
 
 def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     line = strip_final_cr("raw_line")
     blank = is_blank(line)
     ts = F.when(~blank, parse_log_timestamp(nth_field(split_fields(line), 1)))
-    typed = log.select(*LINE_KEY, "received_at", blank.alias("blank"), ts.alias("log_ts")).repartition("log_file")
+    typed = log.select(*LINE_KEY, "received_at", blank.alias("blank"), ts.alias("log_ts")).repartition(parts_for(log), "log_file")
     lines = distinct_lines(typed, "received_at", "blank", "log_ts")
     return lines.groupBy("log_file").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),

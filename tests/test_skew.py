@@ -9,6 +9,9 @@ from faultscope.operators.asof import latest_of_others
 from faultscope.operators.interpolation import neighbours
 from faultscope.operators.joins import KEY_PARTS, join_per_key
 from faultscope.operators.quality import redelivered_rows
+from faultscope.plans.quality import log_file_inventory
+from faultscope.sources.log import parts_for
+from faultscope.sources.tables import read_failure_log
 
 
 def test_lines_of_one_sensor_are_joined_in_many_tasks(spark):
@@ -48,6 +51,11 @@ def test_repeated_rows_of_a_small_table_are_not_broadcast(spark):
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_work_per_file_is_not_merged_into_few_tasks(spark, sf_small):
+    log = read_failure_log(spark, sf_small)
+    assert log_file_inventory(spark, sf_small).rdd.getNumPartitions() == parts_for(log) >= 16
+
+
 def test_prior_readings_are_ordered_in_the_given_number_of_tasks(spark):
     events = spark.createDataFrame([(1, 5, 1), (2, 5, 1)], "g int, us long, member int")
     readings = spark.createDataFrame([(1, 3, 2, 1.5)], "g int, us long, member int, value double")
