@@ -46,8 +46,9 @@ def reading_kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed
             KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
         ]
     )
-    # Training keeps its rows in memory, so they are dealt over more tasks than the compact files have splits.
-    model = pipeline.fit(readings.repartition(parts_for(readings), *LINE_KEY))
+    # Training keeps its rows in memory, so they are dealt over more tasks than the compact files have splits. One split is small.
+    training = readings if readings.rdd.getNumPartitions() == 1 else readings.repartition(parts_for(readings), *LINE_KEY)
+    model = pipeline.fit(training)
     assigned = model.transform(readings).select("log_file", "line_no", "temperature", "vibration", F.col("cluster").cast("int"))
     centres = assigned.groupBy("cluster").agg(
         F.avg("temperature").alias("centre_temperature"), F.avg("vibration").alias("centre_vibration")
