@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 import xxhash
@@ -122,6 +123,42 @@ def test_merge_encoder_is_lossless_and_varies(docs, texts):
     assert merge_dropout.encode_documents(docs, path).where("lossless").count() == len(texts)
 
 
+def plain_merges(word: str, score, dropout: float, pick: random.Random) -> tuple[str, ...]:
+    """The pieces of a word: the best pair is merged or skipped for good, until none is left."""
+    parts, skipped = list(word), set()
+    while True:
+        edges = [len("".join(parts[:i])) for i in range(len(parts) + 1)]
+        pairs = [(-score(a + b), i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if score(a + b) is not None and (*edges[i : i + 3],) not in skipped]
+        if not pairs:
+            return tuple(parts)
+        i = min(pairs)[1]
+        if pick.random() < dropout:
+            skipped.add((*edges[i : i + 3],))
+        else:
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+
+
+def test_every_occurrence_of_a_word_is_split_anew(spark):
+    path = tokenizer_path("piece_bpe_32k.model")
+    model = merge_dropout.sentencepiece.SentencePieceProcessor(model_file=path)
+    scores = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+    pick = random.Random(1)
+    expected = Counter(plain_merges("▁interesting", scores.get, 0.1, pick) for _ in range(10_000))
+    docs = spark.createDataFrame([(i, " ".join(["interesting"] * 100)) for i in range(100)], "doc_id long, text string")
+    rows, again = (sorted(merge_dropout.encode_documents(docs, path, 0.1).collect()) for _ in range(2))
+    assert rows == again
+    found = Counter(tuple(f"▁{word}".split("|")) for r in rows for word in "|".join(map(model.id_to_piece, r.ids)).removeprefix("▁").split("|▁"))
+    assert found.total() == 10_000 and len(found) > 20
+    assert all(abs(found[way] - expected[way]) < 300 for way in found | expected)
+
+
+def test_long_texts_are_encoded_in_parts():
+    path = tokenizer_path("piece_bpe_32k.model")
+    model = merge_dropout.sentencepiece.SentencePieceProcessor(model_file=path)
+    for text in ("one  two   " * 5000, "ab   \n   cd ef\n" * 3000, " " * 30_000, "a" * 30_000 + " b"):
+        assert merge_dropout.MergeEncoder(path).encode(text).tolist() == model.encode(text)
+
+
 def test_packing_holds_every_token_once(docs, empty, texts):
     path = tokenizer_path("word_bpe_49k.json")
     tokenizer = packing.Tokenizer.from_file(path)
