@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -111,6 +112,23 @@ def test_repeated_strings_are_removed(docs, empty, texts):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_a_common_line_is_compared_at_the_rarer_text_beside_it(spark):
+    pick = random.Random(4)
+    line, *tails = ("".join(pick.choices("abcdefghijklmnop", k=n)) for n in (350, *[250] * 4000))
+    heads = ["".join(pick.choices("abcdefghijklmnop", k=250)) + "xy"[i % 2] for i in range(4000)]
+    tails[1:20:2] = tails[0:20:2]  # ten pairs of texts go on alike after the line
+    docs = spark.createDataFrame([(i, h + line + t, "en", None, None) for i, (h, t) in enumerate(zip(heads, tails))], SCHEMA)
+
+    def most_contexts(common):
+        contexts = repeated_text.anchor_contexts(docs, common).groupBy("gram").agg(F.count_distinct("context").alias("n"))
+        return contexts.agg(F.max("n")).first()[0]
+
+    assert most_contexts(np.zeros(1, dtype=bool)) > 2000
+    assert most_contexts(repeated_text.common_grams(docs)) < 500
+    cut = {r.doc_id: bytes(r.kept).decode() for r in repeated_text.remove_repeats(docs).where("size(removed) > 0").collect()}
+    assert cut == dict(enumerate(heads[:20]))
+
+
 def test_merge_encoder_is_lossless_and_varies(docs, texts):
     path = tokenizer_path("piece_bpe_32k.model")
     library = merge_dropout.sentencepiece.SentencePieceProcessor(model_file=path)
